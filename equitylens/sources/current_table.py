@@ -1,0 +1,59 @@
+"""A stored "current" table: the latest row per key, kept by versioned upserts.
+
+Each upsert writes a complete new version folder ``v=<n>`` next to the old
+ones and readers take the highest committed version (the one with Spark's
+``_SUCCESS`` marker). A version is derived from the one before it, so
+re-running an upsert with the same number rewrites the same content: a retried
+streaming batch or a re-run job leaves the table unchanged. Old versions are
+kept as history, like a table format's log.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ..storage import list_dirs, path_exists
+
+
+class CurrentTable:
+    def __init__(self, spark: SparkSession, path: str, key: str = "employee_id", order: str = "exported_at"):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.order = order
+
+    def _version_dir(self, v: int) -> str:
+        return f"{self.path}/v={v:012d}"
+
+    def versions(self) -> list[int]:
+        out = []
+        for name in list_dirs(self.spark, self.path):
+            if name.startswith("v=") and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The latest committed version, or the latest one below ``before``."""
+        vs = [v for v in self.versions() if before is None or v < before]
+        return self.spark.read.parquet(self._version_dir(vs[-1])) if vs else None
+
+    def upsert(self, updates: DataFrame, version: int | None = None) -> DataFrame:
+        """Merge ``updates``: a key's row is replaced only by one with a later ``order`` value."""
+        if version is None:
+            vs = self.versions()
+            version = (vs[-1] + 1) if vs else 0
+        previous = self.read(before=version)
+        merged = merge_latest(previous, updates, self.key, self.order)
+        target = self._version_dir(version)
+        merged.write.mode("overwrite").parquet(target)
+        return self.spark.read.parquet(target)
+
+
+def merge_latest(previous: DataFrame | None, updates: DataFrame, key: str, order: str) -> DataFrame:
+    """Latest row per key over the stored rows and the updates; stored rows win ties."""
+    cols = updates.columns
+    incoming = updates.select(*cols, F.lit(1).alias("_src"))
+    both = incoming if previous is None else previous.select(*cols, F.lit(0).alias("_src")).unionByName(incoming)
+    w = Window.partitionBy(key).orderBy(F.col(order).desc(), F.col("_src").asc())
+    return both.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_src")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -26,8 +27,10 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.replace(tzinfo=None) if not isinstance(v, pd.Timestamp) else v.to_pydatetime()
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
