@@ -48,15 +48,22 @@ def column_presence(df: DataFrame, required: Sequence[str] = REQUIRED_STAFF_COLU
     )
 
 
-def staff_population(staff: DataFrame) -> DataFrame:
-    """One row per employee: exact copies of a roster row share the employee id."""
-    return staff.dropDuplicates(["employee_id"])
+STAFF_COLUMNS = ("employee_id", "org_id", "department", "job_level", "gender", "years_at_firm")
+
+
+def staff_population(staff: DataFrame, cols=STAFF_COLUMNS) -> DataFrame:
+    """One row per employee: rows sharing an employee id are exact copies.
+
+    A distinct over the audited columns is a hash aggregate with map-side
+    combining, and reads only those columns.
+    """
+    return staff.select(*cols).distinct()
 
 
 def staff_cube(staff: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     """Counts and tenure sums at the grain scope x department x level x gender."""
     return (
-        staff_population(staff)
+        staff_population(staff, tuple(dict.fromkeys(["employee_id", *by, "department", "job_level", "gender", "years_at_firm"])))
         .groupBy(*by, "department", "job_level", "gender")
         .agg(
             F.count(F.lit(1)).alias("n"),

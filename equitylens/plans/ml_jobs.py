@@ -75,8 +75,15 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_promotion(spark: SparkSession, data_dir: str) -> PipelineModel:
-    rows = reviews_with_tenure(spark, data_dir).select("rating_score", "tenure_years", F.col("eligible").cast("double").alias("eligible"))
-    model = ml.fit_checked(ml.promotion_pipeline(), rows)
+    """Fit on every decided review, counted per distinct (rating, tenure, label) as a row weight.
+
+    The two features take few distinct values, so the forest trains on a
+    few hundred weighted rows however many reviews there are.
+    """
+    rows = reviews_with_tenure(spark, data_dir).groupBy("rating_score", "tenure_years", "eligible").agg(
+        F.count(F.lit(1)).cast("double").alias("weight")
+    ).select("rating_score", "tenure_years", F.col("eligible").cast("double").alias("eligible"), "weight")
+    model = ml.fit_checked(ml.promotion_pipeline(weight="weight"), rows, min_rows=1)
     model.write().overwrite().save(_model_path(spark, "promotion", data_dir))
     return model
 
