@@ -79,8 +79,8 @@ class FindingTemplates:
     """Sentence and search templates of the findings.
 
     ``{dept}``, ``{value}``, ``{women}``, ``{leaders}``, ``{entry}`` and
-    ``{top}`` are filled per finding with Spark's ``format_string`` through
-    the operators, never in Python per row.
+    ``{top}`` are filled per finding by a Spark ``concat`` of the template's
+    parts and columns, never in Python per row.
     """
 
     representation_high: str = "Severe under-representation of women in {dept}: {value}% female"
@@ -131,7 +131,7 @@ class ForestParams:
     max_depth: int = 10
     feature_subset: str = "sqrt"
     seed: int = 42
-    max_bins: int = 64
+    max_bins: int = 32
 
 
 @dataclass(frozen=True)

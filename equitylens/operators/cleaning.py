@@ -2,8 +2,8 @@
 
 Every rule is a column expression applied row by row, so the whole cleaning
 step fuses into one stage. The only global facts are each numeric column's
-median, computed by one aggregate over a value histogram and then applied as
-literals, and the de-duplication, which is one hash aggregate.
+median, computed by one aggregate over a value histogram and read by the plan
+as scalar subqueries, and the de-duplication, which is one hash aggregate.
 """
 
 from __future__ import annotations
@@ -63,25 +63,26 @@ def extract_level(df: DataFrame, col: str = "job_level", out: str = "level") ->
 def median_table(df: DataFrame, cols: Sequence[str] = HR_NUMERIC, approx: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Median and missing count of each numeric column, one row per column.
 
-    Exact medians aggregate a histogram of distinct values first, so the final
-    step holds one entry per distinct value, never one per row. With
-    ``approx`` the median comes from ``percentile_approx`` and is always one of
-    the column's values.
+    One aggregate computes every column's median and NULL count. The exact
+    median is Spark's ``percentile``, whose partial aggregate is a histogram
+    of the distinct values of each task, so memory follows the distinct
+    values, not the rows. With ``approx`` the median comes from
+    ``percentile_approx`` and is always one of the column's values.
     """
-    long = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols])
-        ).alias("kv")
-    ).select("kv.column_name", "kv.value")
-    if approx:
-        med = long.where(F.col("value").isNotNull()).groupBy("column_name").agg(
-            F.percentile_approx("value", 0.5, accuracy).alias("median")
-        )
-    else:
-        hist = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-        med = hist.groupBy("column_name").agg(F.percentile(F.col("value"), F.lit(0.5), F.col("n")).alias("median"))
-    filled = long.groupBy("column_name").agg(F.count_if(F.col("value").isNull()).alias("filled"))
-    return filled.join(med, "column_name", "left").select("column_name", "median", "filled")
+    def median(c: str) -> Column:
+        x = F.col(c).cast("double")
+        return F.percentile_approx(x, 0.5, accuracy) if approx else F.percentile(x, F.lit(0.5))
+
+    wide = df.agg(*[x for c in cols for x in (median(c).alias(f"m_{c}"), F.count_if(F.col(c).isNull()).alias(f"n_{c}"))])
+    rows = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(f"m_{c}").alias("median"), F.col(f"n_{c}").alias("filled")) for c in cols]
+    )
+    return wide.select(F.explode(rows).alias("r")).select("r.column_name", "r.median", "r.filled")
+
+
+def median_row(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row with each column's exact median, for use as scalar subqueries."""
+    return df.agg(*[F.percentile(F.col(c).cast("double"), F.lit(0.5)).alias(c) for c in cols])
 
 
 def impute(df: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
@@ -96,6 +97,15 @@ def collect_medians(table: DataFrame) -> dict[str, float | None]:
     return {r["column_name"]: r["median"] for r in table.select("column_name", "median").collect()}
 
 
+def impute_lazily(df: DataFrame, medians: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Fill NULLs with medians read through scalar subqueries of the plan.
+
+    Nothing runs until the result is used, and a job that never reads a
+    numeric column never computes its median.
+    """
+    return df.withColumns({c: F.coalesce(F.col(c), medians.select(c).scalar()) for c in cols})
+
+
 def parse_hr(raw: DataFrame) -> DataFrame:
     """Row-wise cleaning of the raw extract, before imputation."""
     return raw.withColumns(
@@ -111,10 +121,10 @@ def parse_hr(raw: DataFrame) -> DataFrame:
 
 @dataclass
 class CleanedHR:
-    """Cleaned rows before de-duplication and the medians that filled them."""
+    """Cleaned rows before de-duplication and the one-row table of medians that filled them."""
 
     rows: DataFrame
-    medians: dict[str, float | None]
+    medians: DataFrame
 
     def distinct(self) -> DataFrame:
         """Rows equal in every column kept once."""
@@ -125,15 +135,27 @@ class CleanedHR:
         return latest_per_key(self.rows, key, order)
 
 
+def clean_latest(raw: DataFrame, key: str = "employee_id", order: str = "exported_at") -> DataFrame:
+    """The cleaned row of each employee's latest export.
+
+    Cleaning is row by row and never changes the key or the export time, so
+    the latest raw row is chosen first and only it is cleaned: the row-wise
+    work runs after the shuffle, spread over its partitions, on one row per
+    employee. Medians still come from every raw row.
+    """
+    medians = median_row(coerce_numeric(raw.select(*HR_NUMERIC)), HR_NUMERIC)
+    return impute_lazily(parse_hr(latest_per_key(raw, key, order)), medians, HR_NUMERIC)
+
+
 def clean_hr(raw: DataFrame) -> CleanedHR:
     """Normalise gender and province, repair ratings, parse and impute numbers, fill feedback.
 
     The medians are taken over every input row's parsed values, copies
-    included, in one aggregate job; they then enter the plan as literals.
+    included, by one aggregate that enters the plan as scalar subqueries.
     """
     parsed = parse_hr(raw)
-    medians = collect_medians(median_table(parsed.select(*HR_NUMERIC)))
-    return CleanedHR(impute(parsed, medians), medians)
+    medians = median_row(parsed, HR_NUMERIC)
+    return CleanedHR(impute_lazily(parsed, medians, HR_NUMERIC), medians)
 
 
 def latest_per_key(df: DataFrame, key: str = "employee_id", order: str = "exported_at", tie: str | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ def raw_hr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hr_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned row per employee: the row of its latest export."""
-    return cl.clean_hr(raw_hr(spark, data_dir)).latest()
+    return cl.clean_latest(raw_hr(spark, data_dir))
 
 
 @dataclass

@@ -33,7 +33,7 @@ class StaffAudit:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "StaffAudit":
         staff = read_table(spark, data_dir, STAFF_ROSTER)
-        wf.require_columns(staff)
+        wf.check_required(staff)
         return cls(staff, read_table(spark, data_dir, JOB_LADDER))
 
     def snapshot(self) -> DataFrame:
