@@ -199,6 +199,11 @@ def filter_segment(df: DataFrame, **selection) -> DataFrame:
     return out
 
 
+def select_features(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Pick, order and rename columns: ``{output name: input column}``."""
+    return df.select(*[F.col(src).alias(out) for out, src in mapping.items()])
+
+
 def encode_target(df: DataFrame, col: str = "exit_status", mapping: Mapping[str, int] | None = None, out: str = "target") -> DataFrame:
     """Map statuses to a 0/1 target (Exited 1, Active 0) and drop every other status."""
     mapping = mapping or {"Exited": 1, "Active": 0}

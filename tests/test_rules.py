@@ -176,3 +176,21 @@ def test_exact_median_of_even_count(spark):
 def test_thresholds_defaults():
     t = AuditThresholds()
     assert (t.dept_high_pct, t.dept_medium_pct, t.tenure_medium_gap, t.tenure_high_gap) == (30.0, 40.0, 3.0, 4.0)
+
+
+def test_select_features_orders_and_renames(spark):
+    df = spark.createDataFrame([(1, "a", 2.0)], "x long, y string, z double")
+    out = cl.select_features(df, {"feature_z": "z", "feature_x": "x"})
+    assert out.columns == ["feature_z", "feature_x"] and out.first() == (2.0, 1)
+
+
+def test_scoped_audit_equals_separate_runs(spark, sf001):
+    from equitylens.sources.tables import read_table
+
+    staff = read_table(spark, sf001, "staff_roster")
+    scoped = wf.department_representation(wf.staff_cube(staff, ("org_id", "office")), ("org_id", "office"))
+    office = staff.select("office").where(F.col("office").isNotNull()).first()[0]
+    alone = wf.department_representation(wf.staff_cube(staff.where(F.col("office") == office)))
+    a = sorted(tuple(r) for r in scoped.where(F.col("office") == office).drop("office").collect())
+    b = sorted(tuple(r) for r in alone.collect())
+    assert a == b
