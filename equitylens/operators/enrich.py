@@ -154,8 +154,8 @@ def feedback_results(hr: DataFrame, replies: DataFrame) -> DataFrame:
     staff = hr.select("employee_id", empty.alias("_empty"))
     latest = latest_reply(replies, "feedback", ["employee_id"])
     parsed = parse_feedback_columns(F.col("reply"))
-    joined = staff.join(latest.select("employee_id", "reply", "error"), "employee_id", "left")
-    has_reply = F.col("reply").isNotNull() | F.col("error").isNotNull()
+    joined = staff.join(latest.select("employee_id", "reply_id", "reply", "error"), "employee_id", "left")
+    has_reply = F.col("reply_id").isNotNull()
     source = (
         F.when(F.col("_empty"), "triage")
         .when(F.col("error").isNotNull(), "error")
@@ -164,10 +164,11 @@ def feedback_results(hr: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
     def pick(triage, error, model):
+        # A reply without text and without an error has no parsed values.
         return (
             F.when(F.col("_empty"), triage)
             .when(F.col("error").isNotNull(), error)
-            .when(has_reply, model)
+            .when(F.col("reply").isNotNull(), model)
         )
 
     return joined.select(

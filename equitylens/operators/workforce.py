@@ -138,10 +138,21 @@ def tenure_gap(cube: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     )
 
 
+def checked_ladder(ladder: DataFrame) -> DataFrame:
+    """The job ladder marked for broadcast once a count proves it small.
+
+    Check it once per job and pass the result to the ladder joins below.
+    """
+    return bounded_broadcast(ladder.select("level_rank", "level_name", "is_leadership"))
+
+
 def level_representation(cube: DataFrame, ladder: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """Female share per ladder level, with the ladder's rank; off-ladder levels are left out."""
+    """Female share per ladder level, with the ladder's rank; off-ladder levels are left out.
+
+    ``ladder`` should come from ``checked_ladder``.
+    """
     g = F.col("gender")
-    lad = bounded_broadcast(ladder.select("level_rank", "level_name"))
+    lad = ladder.select("level_rank", "level_name")
     return (
         cube.join(lad, cube["job_level"] == lad["level_name"])
         .groupBy(*by, "level_rank", "level_name")
@@ -156,8 +167,11 @@ def level_representation(cube: DataFrame, ladder: DataFrame, by: Sequence[str] =
 
 
 def leadership_share(cube: DataFrame, ladder: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """Women among staff at leadership levels; 0.0 when a scope has no leaders."""
-    lead = bounded_broadcast(ladder.where(F.col("is_leadership")).select(F.col("level_name").alias("_lead_level")))
+    """Women among staff at leadership levels; 0.0 when a scope has no leaders.
+
+    ``ladder`` should come from ``checked_ladder``.
+    """
+    lead = ladder.where(F.col("is_leadership")).select(F.col("level_name").alias("_lead_level"))
     joined = cube.join(lead, cube["job_level"] == lead["_lead_level"], "left")
     is_leader = F.col("_lead_level").isNotNull()
     return (

@@ -25,7 +25,7 @@ class StaffAudit:
 
     def __init__(self, staff: DataFrame, ladder: DataFrame, config: AuditConfig = CONFIG, by=wf.BY):
         self.staff = staff
-        self.ladder = ladder
+        self.ladder = wf.checked_ladder(ladder)
         self.config = config
         self.by = tuple(by)
         self.cube = wf.staff_cube(staff, self.by)
