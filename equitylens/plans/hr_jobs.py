@@ -178,20 +178,32 @@ def encode_target(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.encode_target(hr_snapshot(spark, data_dir)).select("employee_id", "target")
 
 
+def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned distinct rows with the seeded 1..5 score in place of the text rating."""
+    return cl.seeded_score(cl.clean_hr(raw_hr(spark, data_dir)).distinct())
+
+
+def promotion_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored rows with the seeded promotion label, likelier for high scores after two years."""
+    favoured = (F.col("performance_score") >= 4) & (F.col("tenure_years") > 2)
+    return cl.seeded_label(scored_rows(spark, data_dir), favoured)
+
+
 def fill_performance_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned rows with a seeded uniform score 1..5 per employee, written as a new table."""
-    cleaned = clean_hr_extract(spark, data_dir)
+    """Cleaned rows with a seeded uniform score 1..5 per employee, written as a new table.
+
+    The table is derived from the raw extract in one plan and written to its
+    own path, never over its input.
+    """
     path = output_path(spark, "scored_hr", input_tag(data_dir))
-    cl.seeded_score(cleaned).write.mode("overwrite").parquet(path)
+    scored_rows(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def label_promotion_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored rows with a seeded 0/1 promotion label, written as the promotion table."""
-    scored = fill_performance_scores(spark, data_dir)
-    favoured = (F.col("performance_score") >= 4) & (F.col("tenure_years") > 2)
     path = output_path(spark, "promotion_table", input_tag(data_dir))
-    cl.seeded_label(scored, favoured).write.mode("overwrite").parquet(path)
+    promotion_rows(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
