@@ -1,31 +1,43 @@
 """A stored "current" table: the latest row per key, kept by versioned upserts.
 
-Each upsert writes a complete new version folder ``v=<n>`` next to the old
-ones and readers take the highest committed version (the one with Spark's
-``_SUCCESS`` marker). A version is derived from the one before it, so
-re-running an upsert with the same number rewrites the same content: a retried
-streaming batch or a re-run job leaves the table unchanged. Old versions are
-kept as history, like a table format's log.
+Rows are spread over ``buckets`` by a hash of the key. An upsert reads only
+the buckets its rows fall into, merges them with its rows, and writes those
+buckets as a new version folder ``v=<n>/bucket=<b>``; untouched buckets stay
+where they are. A reader takes, for every bucket, its folder in the highest
+committed version (one with Spark's ``_SUCCESS`` marker) that rewrote it.
+
+A version is derived only from versions below it, so re-running an upsert
+with the same number rewrites the same content: a retried streaming batch or
+a re-run job leaves the table unchanged. Old versions are kept as history.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..storage import list_dirs, path_exists
 
+DEFAULT_BUCKETS = 32
+
 
 class CurrentTable:
-    def __init__(self, spark: SparkSession, path: str, key: str = "employee_id", order: str = "exported_at"):
+    def __init__(
+        self, spark: SparkSession, path: str, key: str = "employee_id", order: str = "exported_at", buckets: int = DEFAULT_BUCKETS
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.order = order
+        self.buckets = buckets
 
     def _version_dir(self, v: int) -> str:
         return f"{self.path}/v={v:012d}"
 
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
     def versions(self) -> list[int]:
         out = []
         for name in list_dirs(self.spark, self.path):
@@ -33,21 +45,47 @@ class CurrentTable:
                 out.append(int(name[2:]))
         return sorted(out)
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The latest committed version, or the latest one below ``before``."""
-        vs = [v for v in self.versions() if before is None or v < before]
-        return self.spark.read.parquet(self._version_dir(vs[-1])) if vs else None
+    def bucket_dirs(self, before: int | None = None, only: set[int] | None = None) -> list[str]:
+        """For each bucket, the folder of the latest committed version (below ``before``) holding it."""
+        latest: dict[int, str] = {}
+        for v in self.versions():
+            if before is not None and v >= before:
+                continue
+            vdir = self._version_dir(v)
+            for name in list_dirs(self.spark, vdir):
+                if name.startswith("bucket="):
+                    b = int(name[len("bucket="):])
+                    if only is None or b in only:
+                        latest[b] = f"{vdir}/{name}"
+        return [latest[b] for b in sorted(latest)]
+
+    def read(self, before: int | None = None, only: set[int] | None = None) -> DataFrame | None:
+        """The current rows (or those of the ``only`` buckets), as of versions below ``before``."""
+        dirs = self.bucket_dirs(before, only)
+        if not dirs:
+            return None
+        return self.spark.read.parquet(*dirs)
 
     def upsert(self, updates: DataFrame, version: int | None = None) -> DataFrame:
         """Merge ``updates``: a key's row is replaced only by one with a later ``order`` value."""
         if version is None:
             vs = self.versions()
             version = (vs[-1] + 1) if vs else 0
-        previous = self.read(before=version)
-        merged = merge_latest(previous, updates, self.key, self.order)
-        target = self._version_dir(version)
-        merged.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
+        # The incoming rows are used twice (touched buckets, then the merge),
+        # so they are kept for the duration of the upsert instead of recomputed.
+        incoming = updates.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # One row per touched bucket at most, so the list is bounded by ``buckets``.
+            touched = {r["bucket"] for r in incoming.select(self.bucket_of().alias("bucket")).distinct().collect()}
+            if touched:
+                previous = self.read(before=version, only=touched)
+                merged = merge_latest(previous, incoming, self.key, self.order).withColumn("bucket", self.bucket_of())
+                merged.write.mode("overwrite").partitionBy("bucket").parquet(self._version_dir(version))
+            else:
+                self.spark.createDataFrame([], updates.schema).write.mode("overwrite").parquet(self._version_dir(version))
+        finally:
+            incoming.unpersist()
+        return self.read()
 
 
 def merge_latest(previous: DataFrame | None, updates: DataFrame, key: str, order: str) -> DataFrame:
