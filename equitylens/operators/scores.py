@@ -113,10 +113,11 @@ def pay_gap_overall(hr: DataFrame, threshold: float = 10_000.0, by: Sequence[str
     )
 
 
-def pay_gap_by_department(hr: DataFrame, threshold: float = 100_000.0, by: Sequence[str] = BY) -> DataFrame:
-    """Male and female mean salary per department, their gap, a flag and whether both are present."""
+def pay_gap_by_department(hr: DataFrame, threshold: float = 100_000.0, by: Sequence[str] = BY, key: str = "department") -> DataFrame:
+    """Male and female mean salary per ``key`` (a department by default), their gap, a flag and
+    whether both are present."""
     g = F.col("gender")
-    agg = hr.where(F.col("department").isNotNull()).groupBy(*by, "department").agg(
+    agg = hr.where(F.col(key).isNotNull()).groupBy(*by, key).agg(
         F.avg(F.when(g == MALE, F.col("salary"))).alias("_m"),
         F.avg(F.when(g == FEMALE, F.col("salary"))).alias("_f"),
     )
@@ -124,7 +125,7 @@ def pay_gap_by_department(hr: DataFrame, threshold: float = 100_000.0, by: Seque
     f = F.coalesce("_f", F.lit(0.0))
     return agg.select(
         *by,
-        "department",
+        key,
         F.rint(m).cast("bigint").alias("male_mean"),
         F.rint(f).cast("bigint").alias("female_mean"),
         F.rint(F.abs(m - f)).cast("bigint").alias("gap"),
@@ -155,3 +156,20 @@ def promotion_tenure_lift(reviews_with_tenure: DataFrame, cut: float = 3.0, by:
     return agg.select(
         *by, "rate_long", "rate_short", round_half_even((F.col("rate_long") - F.col("rate_short")) * F.lit(100.0), 2).alias("lift")
     )
+
+
+def exit_rate_by_band(hr: DataFrame, edges: Sequence[float] = (2.0, 5.0, 10.0), by: Sequence[str] = BY) -> DataFrame:
+    """Exit rate per tenure band and gender: Exited over Exited plus Active, in percent.
+
+    Bands are ``[0, e1)``, ``[e1, e2)``, ... and ``[last, inf)`` of tenure years;
+    rows with another status, no gender or no tenure are not counted.
+    """
+    t = F.col("tenure_years")
+    band = F.lit(f"{edges[-1]:g}+")
+    for lo, hi in reversed(list(zip((0.0, *edges[:-1]), edges))):
+        band = F.when(t < F.lit(hi), F.lit(f"{lo:g}-{hi:g}")).otherwise(band)
+    counted = hr.where(F.col("exit_status").isin("Active", "Exited") & F.col("gender").isNotNull() & t.isNotNull())
+    agg = counted.groupBy(*by, band.alias("tenure_band"), "gender").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("exit_status") == "Exited").alias("exited")
+    )
+    return agg.withColumn("exit_rate_pct", round_half_even(F.col("exited") * F.lit(100.0) / F.col("n"), 1))

@@ -194,3 +194,19 @@ def test_scoped_audit_equals_separate_runs(spark, sf001):
     a = sorted(tuple(r) for r in scoped.where(F.col("office") == office).drop("office").collect())
     b = sorted(tuple(r) for r in alone.collect())
     assert a == b
+
+
+def test_office_audit_equals_audit_of_each_office_alone(spark, sf001):
+    from equitylens.plans import breakdowns
+    from equitylens.plans.staff_audit import StaffAudit
+    from equitylens.sources.tables import read_table
+
+    scoped = breakdowns.office_audit(spark, sf001)
+    staff = read_table(spark, sf001, "staff_roster")
+    ladder = read_table(spark, sf001, "job_ladder")
+    offices = [r[0] for r in staff.select("office").distinct().limit(3).collect()]
+    for office in offices:
+        alone = StaffAudit(staff.where(F.col("office") == office), ladder).findings()
+        a = sorted(tuple(r) for r in scoped.where(F.col("office") == office).drop("office").collect())
+        b = sorted(tuple(r) for r in alone.collect())
+        assert a == b
