@@ -47,17 +47,28 @@ class JobReport:
         return self.rows_in - self.rows_out
 
 
-def run_clean_hr(raw: DataFrame, out_path: str) -> JobReport:
-    """Clean ``raw``, write the distinct cleaned rows over ``out_path``, report the copies dropped."""
-    spark = raw.sparkSession
-    cleaned = cl.clean_hr(raw)
-    cleaned.distinct().write.mode("overwrite").parquet(out_path)
+def write_report(spark: SparkSession, report: JobReport, path: str, name: str) -> None:
+    """Store and log how many rows a de-duplicating job read, kept and dropped."""
+    spark.createDataFrame(
+        [(name, report.rows_in, report.rows_out, report.dropped)], "job string, rows_in long, rows_out long, dropped long"
+    ).write.mode("overwrite").json(path)
+    log.info("%s: %d rows in, %d rows out, %d duplicate rows dropped", name, report.rows_in, report.rows_out, report.dropped)
+
+
+def run_dedup(spark: SparkSession, raw: DataFrame, rows: DataFrame, out_path: str, name: str) -> JobReport:
+    """Write ``rows`` over ``out_path`` and report the rows dropped from ``raw`` next to it."""
+    rows.write.mode("overwrite").parquet(out_path)
     table = spark.read.parquet(out_path)
     report = JobReport(table, raw.count(), table.count())
-    log.info("clean_hr: %d rows in, %d duplicate rows dropped", report.rows_in, report.dropped)
+    write_report(spark, report, out_path.rstrip("/") + "_report", name)
     return report
 
 
+def run_clean_hr(raw: DataFrame, out_path: str) -> JobReport:
+    """Clean ``raw``, write the distinct cleaned rows over ``out_path``, report the copies dropped."""
+    return run_dedup(raw.sparkSession, raw, cl.clean_hr(raw).distinct(), out_path, "clean_hr_extract")
+
+
 # ---------------------------------------------------------------------------
 # Column-level jobs: one row per distinct raw value and what it becomes.
 
@@ -142,10 +153,7 @@ def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw extract with exact copies removed; logs how many rows went."""
     raw = raw_hr(spark, data_dir)
     path = output_path(spark, "drop_duplicates", input_tag(data_dir))
-    raw.dropDuplicates().write.mode("overwrite").parquet(path)
-    table = spark.read.parquet(path)
-    log.info("drop_duplicates: %d duplicate rows dropped", raw.count() - table.count())
-    return table
+    return run_dedup(spark, raw, raw.dropDuplicates(), path, "drop_duplicates").table
 
 
 def clean_hr_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,6 +192,7 @@ def test_streaming_snapshot_keeps_latest_across_restarts_and_late_rows(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     src = os.path.join(root, "in")
 
+    # Extract rows made up for the test.
     def row(emp, day, salary):
         return (emp, 1, "Male", "30", "X", "Sales", salary, "L3", "Meets Expectations", "3", "Active", None, dt.datetime(2025, 1, day))
 
