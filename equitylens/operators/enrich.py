@@ -249,3 +249,31 @@ def exit_feedback_digest(hr: DataFrame, n: int = 15, by: Sequence[str] = ("org_i
 def render_rows(table: DataFrame, cols: Sequence[str]) -> Column:
     """One table row as ``col=value`` pairs, NULL shown as NULL."""
     return F.concat_ws(", ", *[F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("NULL"))) for c in cols])
+
+
+SENTIMENT_CLASSES = ("positive", "neutral", "negative", "mixed")
+
+
+def feedback_by_group(results: DataFrame, hr: DataFrame, by: Sequence[str] = ("org_id", "department")) -> DataFrame:
+    """Per group: employees, model-analysed comments, sentiment shares and mean inclusion score.
+
+    A model sentiment is classed by its letters alone, lower-cased, so markup
+    such as ``**Positive**`` counts as positive; anything else is "other".
+    Shares and the mean are over the model-analysed comments.
+    """
+    letters = F.lower(F.regexp_replace(F.col("sentiment"), r"[^\p{L}]", ""))
+    cls = F.when(letters.isin(*SENTIMENT_CLASSES), letters).otherwise(F.lit("other"))
+    j = results.join(hr.select("employee_id", *by), "employee_id")
+    for b in by:
+        j = j.where(F.col(b).isNotNull())
+    model = F.col("source") == "model"
+    analysed = F.count_if(model)
+    return j.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("employees"),
+        analysed.alias("analysed"),
+        *[
+            (F.count_if(model & (cls == c)) * F.lit(100.0) / F.nullif(analysed, F.lit(0))).alias(f"{c}_pct")
+            for c in SENTIMENT_CLASSES
+        ],
+        F.avg(F.when(model, F.col("score"))).alias("mean_score"),
+    )

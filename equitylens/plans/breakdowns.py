@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions import sqltext as q
+from ..operators import enrich as en
 from ..operators import scores as sc
 from ..sources.tables import JOB_LADDER, STAFF_ROSTER, read_table
-from .hr_jobs import HR_CTE, hr_snapshot
+from .feedback_jobs import FEEDBACK_ANALYSIS_SQL, replies
+from .hr_jobs import CURRENT_EMPLOYEE_SNAPSHOT_SQL, HR_CTE, hr_snapshot
 from .staff_audit import StaffAudit
 
 OFFICE_SCOPE = ("org_id", "office")
@@ -33,6 +35,12 @@ def attrition_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.exit_rate_by_band(hr_snapshot(spark, data_dir))
 
 
+def feedback_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employer and department: sentiment shares and mean inclusion score of analysed feedback."""
+    hr = hr_snapshot(spark, data_dir)
+    return en.feedback_by_group(en.feedback_results(hr, replies(spark, data_dir)), hr)
+
+
 PAY_GAP_BY_LEVEL_SQL = f"""WITH {HR_CTE},
 a AS (SELECT org_id, job_level, avg(salary) FILTER (WHERE gender = 'Male') AS m, avg(salary) FILTER (WHERE gender = 'Female') AS f
       FROM hr WHERE job_level IS NOT NULL GROUP BY ALL)
@@ -50,3 +58,15 @@ SELECT org_id, tenure_band, gender, count(*) AS n, count(*) FILTER (WHERE exit_s
        {q.r("count(*) FILTER (WHERE exit_status = 'Exited') * 100.0 / count(*)", 1)} AS exit_rate_pct
 FROM b GROUP BY ALL
 """
+
+_CLS = "CASE WHEN lower(regexp_replace(fa.sentiment, '[^\\p{L}]', '', 'g')) IN ('positive', 'neutral', 'negative', 'mixed') " \
+       "THEN lower(regexp_replace(fa.sentiment, '[^\\p{L}]', '', 'g')) ELSE 'other' END"
+
+FEEDBACK_BY_DEPARTMENT_SQL = f"""
+SELECT h.org_id, h.department, count(*) AS employees, count(*) FILTER (WHERE fa.source = 'model') AS analysed,
+       {", ".join(f"count(*) FILTER (WHERE fa.source = 'model' AND {_CLS} = '{c}') * 100.0 / nullif(count(*) FILTER (WHERE fa.source = 'model'), 0) AS {c}_pct" for c in ("positive", "neutral", "negative", "mixed"))},
+       avg(fa.score) FILTER (WHERE fa.source = 'model') AS mean_score
+FROM ({FEEDBACK_ANALYSIS_SQL}) fa JOIN ({CURRENT_EMPLOYEE_SNAPSHOT_SQL}) h USING (employee_id)
+WHERE h.department IS NOT NULL
+GROUP BY h.org_id, h.department
+"""
