@@ -85,23 +85,6 @@ def median_row(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.agg(*[F.percentile(F.col(c).cast("double"), F.lit(0.5)).alias(c) for c in cols])
 
 
-def median_row(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row with each column's exact median, for use as scalar subqueries."""
-    return df.agg(*[F.percentile(F.col(c).cast("double"), F.lit(0.5)).alias(c) for c in cols])
-
-
-def impute(df: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
-    """Fill NULLs of each column with its median, given as a literal."""
-    return df.withColumns(
-        {c: F.coalesce(F.col(c), F.lit(m).cast("double")) if m is not None else F.col(c) for c, m in medians.items()}
-    )
-
-
-def collect_medians(table: DataFrame) -> dict[str, float | None]:
-    """The medians of ``median_table`` as a dict; the table has one row per column."""
-    return {r["column_name"]: r["median"] for r in table.select("column_name", "median").collect()}
-
-
 def impute_lazily(df: DataFrame, medians: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Fill NULLs with medians read through scalar subqueries of the plan.
 
