@@ -127,7 +127,7 @@ def test_split_and_draws_depend_only_on_key(spark, sf001):
     b = ml_jobs.train_test_split(spark, sf001).repartition(3).sortWithinPartitions(F.rand(1))
     assert a.exceptAll(b).count() == 0
     share = a.agg(F.avg((F.col("split") == "test").cast("double"))).first()[0]
-    assert 0.17 <= share <= 0.23
+    assert 0.19 <= share <= 0.21
     keys = spark.range(200_000).select(F.concat(F.lit("E"), F.col("id").cast("string")).alias("employee_id"))
     scores = cl.seeded_score(keys).groupBy("performance_score").count().collect()
     assert sorted(r.performance_score for r in scores) == [1, 2, 3, 4, 5]
@@ -257,3 +257,16 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = sc.dei_scorecard(hr).collect()
     b = sc.dei_scorecard(hr.repartition(13, "gender")).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_promotion_label_shares(spark):
+    import os
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    rows = hr_jobs.promotion_rows(spark, data)
+    favoured = (F.col("performance_score") >= 4) & (F.col("tenure_years") > 2)
+    for r in rows.groupBy(F.coalesce(favoured, F.lit(False)).alias("fav")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("promotion_eligible").alias("share")
+    ).collect():
+        if r.n >= 10_000:
+            assert abs(r.share - (0.7 if r.fav else 0.3)) <= 0.02
