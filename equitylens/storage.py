@@ -15,6 +15,11 @@ from pyspark.sql import SparkSession
 
 _SUBDIR = "equitylens"
 
+# Version of the on-disk layout of stored tables, models and checkpoints. It is
+# part of every output path, so state written by an older layout is never read
+# back by newer code (a streaming checkpoint or a bucketed table, say).
+LAYOUT = "2"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set below the warehouse if unset."""
@@ -30,7 +35,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path for a job's output table below the shared folder."""
-    return "/".join([checkpoint_root(spark), _SUBDIR, *parts])
+    return "/".join([checkpoint_root(spark), _SUBDIR, f"layout-{LAYOUT}", *parts])
 
 
 def input_tag(*paths: str) -> str:
