@@ -7,6 +7,8 @@ what each job returns in DuckDB SQL over the same tables; tests compare them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import AuditConfig
@@ -21,7 +23,11 @@ TPL = CONFIG.templates
 
 
 class StaffAudit:
-    """The metrics of one staff table, built lazily on one shared cube."""
+    """The metrics of one staff table, built lazily on one shared cube.
+
+    Each metric's DataFrame is built once per audit and reused by the jobs
+    that combine several of them.
+    """
 
     def __init__(self, staff: DataFrame, ladder: DataFrame, config: AuditConfig = CONFIG, by=wf.BY):
         self.staff = staff
@@ -29,6 +35,7 @@ class StaffAudit:
         self.config = config
         self.by = tuple(by)
         self.cube = wf.staff_cube(staff, self.by)
+        self._built: dict[str, DataFrame] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "StaffAudit":
@@ -36,40 +43,52 @@ class StaffAudit:
         wf.check_required(staff)
         return cls(staff, read_table(spark, data_dir, JOB_LADDER))
 
+    def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = build()
+        return self._built[name]
+
     def snapshot(self) -> DataFrame:
-        return wf.workforce_snapshot(self.cube, self.by)
+        return self._once("snapshot", lambda: wf.workforce_snapshot(self.cube, self.by))
 
     def departments(self) -> DataFrame:
-        return wf.department_representation(self.cube, self.by)
+        return self._once("departments", lambda: wf.department_representation(self.cube, self.by))
 
     def gaps(self) -> DataFrame:
-        return wf.tenure_gap(self.cube, self.by)
+        return self._once("gaps", lambda: wf.tenure_gap(self.cube, self.by))
 
     def levels(self) -> DataFrame:
-        return wf.level_representation(self.cube, self.ladder, self.by)
+        return self._once("levels", lambda: wf.level_representation(self.cube, self.ladder, self.by))
 
     def leadership(self) -> DataFrame:
-        return wf.leadership_share(self.cube, self.ladder, self.by)
+        return self._once("leadership", lambda: wf.leadership_share(self.cube, self.ladder, self.by))
 
     def representation_findings(self) -> DataFrame:
-        return fnd.representation_findings(self.departments(), self.config.thresholds, self.config.templates, self.by)
+        t, tpl = self.config.thresholds, self.config.templates
+        return self._once("representation", lambda: fnd.representation_findings(self.departments(), t, tpl, self.by))
 
     def tenure_findings(self) -> DataFrame:
-        return fnd.tenure_findings(self.gaps(), self.config.thresholds, self.config.templates, self.by)
+        t, tpl = self.config.thresholds, self.config.templates
+        return self._once("tenure", lambda: fnd.tenure_findings(self.gaps(), t, tpl, self.by))
 
     def leadership_findings(self) -> DataFrame:
-        return fnd.leadership_findings(self.leadership(), self.config.thresholds, self.config.templates, self.by)
+        t, tpl = self.config.thresholds, self.config.templates
+        return self._once("leadership_findings", lambda: fnd.leadership_findings(self.leadership(), t, tpl, self.by))
 
     def ladder_findings(self) -> DataFrame:
-        return fnd.ladder_findings(self.levels(), self.config.thresholds, self.config.templates, self.by)
+        t, tpl = self.config.thresholds, self.config.templates
+        return self._once("ladder", lambda: fnd.ladder_findings(self.levels(), t, tpl, self.by))
 
     def findings(self) -> DataFrame:
-        return fnd.detect_findings(
-            self.representation_findings(),
-            self.tenure_findings(),
-            self.leadership_findings(),
-            self.ladder_findings(),
-            self.by,
+        return self._once(
+            "findings",
+            lambda: fnd.detect_findings(
+                self.representation_findings(),
+                self.tenure_findings(),
+                self.leadership_findings(),
+                self.ladder_findings(),
+                self.by,
+            ),
         )
 
 
