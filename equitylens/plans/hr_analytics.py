@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..config import NO_FEEDBACK, STOP_WORDS
 from ..functions import sqltext as q
-from ..operators import cleaning as cl
 from ..operators import profiling as pf
 from ..operators import scores as sc
 from ..sources.tables import PROMOTION_REVIEWS, read_table
