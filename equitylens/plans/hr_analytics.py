@@ -1,7 +1,7 @@
 """Analytics jobs over the current employee snapshot: profiles, scores and pay gaps.
 
-Every job reads the raw extract, cleans it and keeps each employee's latest
-row (``hr_snapshot``), then aggregates. Only the columns a job uses are read
+Every job reads the raw extract, keeps each employee's latest row and cleans
+it (``hr_snapshot``), then aggregates. Only the columns a job uses are read
 from Parquet and carried through the snapshot's shuffle.
 """
 
