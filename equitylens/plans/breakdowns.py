@@ -13,7 +13,7 @@ from ..operators import enrich as en
 from ..operators import scores as sc
 from ..sources.tables import JOB_LADDER, STAFF_ROSTER, read_table
 from .feedback_jobs import FEEDBACK_ANALYSIS_SQL, replies
-from .hr_jobs import CURRENT_EMPLOYEE_SNAPSHOT_SQL, HR_CTE, hr_snapshot
+from .hr_jobs import CURRENT_EMPLOYEE_SNAPSHOT_SQL, HR_CTE, hr_snapshot, shared_snapshot
 from .staff_audit import StaffAudit
 
 OFFICE_SCOPE = ("org_id", "office")
@@ -37,7 +37,7 @@ def attrition_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per employer and department: sentiment shares and mean inclusion score of analysed feedback."""
-    hr = hr_snapshot(spark, data_dir)
+    hr = shared_snapshot(spark, data_dir, ("employee_id", "org_id", "department", "feedback_text"))
     return en.feedback_by_group(en.feedback_results(hr, replies(spark, data_dir)), hr)
 
 

@@ -17,7 +17,7 @@ from ..operators import enrich as en
 from ..operators import profiling as pf
 from ..sources.tables import MODEL_REPLIES, read_table
 from ..storage import input_tag, output_path
-from .hr_jobs import HR_CTE, hr_snapshot
+from .hr_jobs import HR_CTE, hr_snapshot, shared_snapshot
 
 
 def replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,9 @@ def table_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     Each table is already small (one row per column, per gender, or ten
     rows), so it is rendered row by row and joined in a fixed order.
     """
-    hr = hr_snapshot(spark, data_dir)
+    hr = shared_snapshot(
+        spark, data_dir, ("employee_id", "gender", "age", "salary", "tenure_years", "department", "job_level", "exit_status")
+    )
     stats = pf.describe_all(hr, ("age", "salary", "tenure_years"), ("gender", "department", "exit_status"))
     prof = pf.group_profile(hr, "gender", {"mean_salary": "salary", "mean_tenure": "tenure_years", "mean_age": "age"})
     first = pf.preview(hr, 10, ["employee_id"], ["employee_id", "gender", "department", "job_level", "salary", "exit_status"])

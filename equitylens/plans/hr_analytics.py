@@ -16,7 +16,7 @@ from ..operators import profiling as pf
 from ..operators import scores as sc
 from ..sources.tables import PROMOTION_REVIEWS, read_table
 from ..storage import input_tag, output_path
-from .hr_jobs import HR_CTE, hr_snapshot
+from .hr_jobs import HR_CTE, hr_snapshot, shared_snapshot
 
 NUMERIC = ("age", "salary", "tenure_years")
 TEXT = ("gender", "state_of_origin", "department", "job_level", "performance_score", "exit_status")
@@ -24,7 +24,7 @@ TEXT = ("gender", "state_of_origin", "department", "job_level", "performance_sco
 
 def describe_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of the numeric and text columns of the snapshot."""
-    return pf.describe_all(hr_snapshot(spark, data_dir), NUMERIC, TEXT)
+    return pf.describe_all(shared_snapshot(spark, data_dir, NUMERIC + TEXT), NUMERIC, TEXT)
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean salary by gender and by state of origin, and mean tenure by job level."""
-    hr = hr_snapshot(spark, data_dir)
+    hr = shared_snapshot(spark, data_dir, ("gender", "state_of_origin", "job_level", "salary", "tenure_years"))
     return (
         pf.group_mean(hr, "gender", "salary", "salary_by_gender")
         .unionByName(pf.group_mean(hr, "state_of_origin", "salary", "salary_by_state"))
@@ -79,7 +79,7 @@ def pivot_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of salary per department and tenure per exit status."""
-    hr = hr_snapshot(spark, data_dir)
+    hr = shared_snapshot(spark, data_dir, ("department", "salary", "exit_status", "tenure_years"))
     a = pf.box_stats(hr, "department", "salary").select(F.lit("salary_by_department").alias("grouping"), "*")
     b = pf.box_stats(hr, "exit_status", "tenure_years").select(F.lit("tenure_by_exit").alias("grouping"), "*")
     return a.unionByName(b)
@@ -151,7 +151,8 @@ def summary_reports(hr: DataFrame) -> DataFrame:
 def eda_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five summaries, one CSV folder per report, replacing earlier output."""
     path = output_path(spark, "eda_summary", input_tag(data_dir))
-    summary_reports(hr_snapshot(spark, data_dir)).write.mode("overwrite").partitionBy("report").option(
+    hr = shared_snapshot(spark, data_dir, ("gender", "state_of_origin", "salary", "exit_status"))
+    summary_reports(hr).write.mode("overwrite").partitionBy("report").option(
         "header", "true"
     ).csv(path)
     return spark.read.option("header", "true").schema("key_value string, value double, report string").csv(path).select(
@@ -171,7 +172,7 @@ def origin_evenness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diversity_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per employer: mean of gender balance and origin evenness."""
-    hr = hr_snapshot(spark, data_dir)
+    hr = shared_snapshot(spark, data_dir, ("org_id", "gender", "state_of_origin"))
     return sc.diversity_score(sc.gender_balance(hr), sc.origin_evenness(hr))
 
 
@@ -188,7 +189,8 @@ def inclusion_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def dei_scorecard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per employer scorecard, written as a report table replacing earlier output."""
     path = output_path(spark, "dei_scorecard", input_tag(data_dir))
-    sc.dei_scorecard(hr_snapshot(spark, data_dir)).write.mode("overwrite").parquet(path)
+    hr = shared_snapshot(spark, data_dir, ("org_id", "gender", "state_of_origin", "salary", "tenure_years"))
+    sc.dei_scorecard(hr).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

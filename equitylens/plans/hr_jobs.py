@@ -21,7 +21,7 @@ from ..operators import cleaning as cl
 from ..sources.csv_io import csv_scan, csv_sink
 from ..sources.current_table import CurrentTable
 from ..sources.tables import HR_RECORDS, HR_RECORDS_SCHEMA, table_path
-from ..storage import input_tag, output_path
+from ..storage import input_tag, materialize, output_path
 
 log = logging.getLogger("equitylens")
 
@@ -36,6 +36,17 @@ def hr_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.clean_latest(raw_hr(spark, data_dir))
 
 
+def shared_snapshot(spark: SparkSession, data_dir: str, cols: list[str] | tuple[str, ...]) -> DataFrame:
+    """The snapshot's ``cols``, computed once and stored for jobs with several branches.
+
+    Each branch of a combined job prunes and filters the snapshot differently,
+    and Spark pushes that down to the scan, so the branches would each repeat
+    the snapshot's shuffle. Writing the narrow projection to the shared folder
+    computes it once and cuts the lineage.
+    """
+    return materialize(hr_snapshot(spark, data_dir).select(*cols), "hr_snapshot")
+
+
 @dataclass
 class JobReport:
     table: DataFrame

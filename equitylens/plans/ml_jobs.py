@@ -17,7 +17,7 @@ from ..operators import cleaning as cl
 from ..operators import ml
 from ..operators import profiling as pf
 from ..operators import scores as sc
-from ..storage import checkpoint_root, input_tag, output_path, path_exists
+from ..storage import input_tag, materialize, output_path, path_exists
 from .hr_analytics import eligible_reviews, reviews_with_tenure
 from .hr_jobs import HR_CTE, hr_snapshot
 
@@ -51,12 +51,11 @@ def train_attrition(spark: SparkSession, data_dir: str) -> tuple[PipelineModel,
     """Fit and save the attrition forest.
 
     Fitting passes over the rows several times (two indexers, split finding,
-    bagging), so the narrow feature rows are checkpointed to the shared folder
-    once instead of re-deriving the snapshot on every pass.
+    bagging), so the narrow feature rows are written to the shared folder once
+    instead of re-deriving the snapshot on every pass.
     """
-    checkpoint_root(spark)
     rows = attrition_rows(spark, data_dir).select("employee_id", *ml.ATTRITION_FEATURES, "target", "split")
-    rows = ml.spread(rows).checkpoint()
+    rows = materialize(ml.spread(rows), "attrition_rows")
     train = rows.where(F.col("split") == "train")
     # Categorical splits need a bin per category (plus one for unseen values).
     categories = max(train.select(c).distinct().count() for c in ("department", "performance_score")) + 1
@@ -96,10 +95,10 @@ def train_promotion(spark: SparkSession, data_dir: str) -> PipelineModel:
     The two features take few distinct values, so the forest trains on a
     few hundred weighted rows however many reviews there are.
     """
-    checkpoint_root(spark)
     rows = reviews_with_tenure(spark, data_dir).groupBy("rating_score", "tenure_years", "eligible").agg(
         F.count(F.lit(1)).cast("double").alias("weight")
-    ).select("rating_score", "tenure_years", F.col("eligible").cast("double").alias("eligible"), "weight").checkpoint()
+    ).select("rating_score", "tenure_years", F.col("eligible").cast("double").alias("eligible"), "weight")
+    rows = materialize(rows, "promotion_rows")
     model = ml.fit_checked(ml.promotion_pipeline(weight="weight"), rows, min_rows=1)
     model.write().overwrite().save(_model_path(spark, "promotion", data_dir))
     return model

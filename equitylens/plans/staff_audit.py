@@ -16,6 +16,7 @@ from ..functions import sqltext as q
 from ..operators import findings as fnd
 from ..operators import workforce as wf
 from ..sources.tables import JOB_LADDER, STAFF_ROSTER, read_table
+from ..storage import materialize
 
 CONFIG = AuditConfig()
 T = CONFIG.thresholds
@@ -34,9 +35,19 @@ class StaffAudit:
         self.ladder = wf.checked_ladder(ladder)
         self.config = config
         self.by = tuple(by)
-        self.cube = wf.staff_cube(staff, self.by)
         self._built: dict[str, DataFrame] = {}
 
+    @property
+    def cube(self) -> DataFrame:
+        """The audit cube, computed once and stored in the shared folder.
+
+        Each metric filters and prunes the cube differently, and Spark pushes
+        those filters down to the roster scan, so without this every
+        metric of a combined job would scan and shuffle the roster again. The
+        cube has one row per scope, department, level and gender, so it is small.
+        """
+        return self._once("cube", lambda: materialize(wf.staff_cube(self.staff, self.by), "staff_cube"))
+
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "StaffAudit":
         staff = read_table(spark, data_dir, STAFF_ROSTER)

@@ -10,6 +10,7 @@ session's warehouse folder, and registers it as the checkpoint folder.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -66,3 +67,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as a Parquet table below the shared folder and read it back.
+
+    This cuts the lineage for plans that several branches of a job read,
+    computing the rows once (a reliable ``checkpoint()`` of an unpersisted
+    plan computes them twice). Every call writes a new folder, so a table that
+    a lazy DataFrame still reads is never overwritten by a later job.
+    """
+    spark = df.sparkSession
+    path = output_path(spark, "shared", name, uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
