@@ -41,6 +41,12 @@ def feedback_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return en.feedback_by_group(en.feedback_results(hr, replies(spark, data_dir)), hr)
 
 
+def feedback_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employer and job level: sentiment shares and mean inclusion score of analysed feedback."""
+    hr = shared_snapshot(spark, data_dir, ("employee_id", "org_id", "job_level", "feedback_text"))
+    return en.feedback_by_group(en.feedback_results(hr, replies(spark, data_dir)), hr, by=("org_id", "job_level"))
+
+
 PAY_GAP_BY_LEVEL_SQL = f"""WITH {HR_CTE},
 a AS (SELECT org_id, job_level, avg(salary) FILTER (WHERE gender = 'Male') AS m, avg(salary) FILTER (WHERE gender = 'Female') AS f
       FROM hr WHERE job_level IS NOT NULL GROUP BY ALL)
@@ -70,3 +76,7 @@ FROM ({FEEDBACK_ANALYSIS_SQL}) fa JOIN ({CURRENT_EMPLOYEE_SNAPSHOT_SQL}) h USING
 WHERE h.department IS NOT NULL
 GROUP BY h.org_id, h.department
 """
+
+FEEDBACK_BY_LEVEL_SQL = (
+    FEEDBACK_BY_DEPARTMENT_SQL.replace("h.department", "h.job_level")
+)
