@@ -22,6 +22,6 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def row_key(*cols: Column) -> Column:
+def row_key(*cols: Column | str) -> Column:
     """A 128-bit key of a row's values, equal exactly for rows that repeat each other."""
     return F.struct(F.xxhash64(*cols, F.lit(1)).alias("a"), F.xxhash64(F.lit(2), *cols).alias("b"))
