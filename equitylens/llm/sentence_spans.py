@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..storage import materialize
-from .common import documents, free_name
+from .common import documents, free_name, text_blocks
 from .rolling import chosen, prefix_sums, slice_hashes
 
 #: A run holds so many sentences.
@@ -53,56 +53,68 @@ def sentence_runs(text: str, sentences: int) -> tuple[np.ndarray, np.ndarray, np
     return slice_hashes(sums, starts[first], ends[final]), kept[starts[first]], past[final]
 
 
+def _repeats(hashes: np.ndarray) -> np.ndarray:
+    """Which runs repeat an earlier one of the same text."""
+    again = np.ones(len(hashes), bool)
+    again[np.unique(hashes, return_index=True)[1]] = False
+    return again
+
+
 def _stored_runs(docs: DataFrame, id_col: str, text_col: str, sentences: int) -> DataFrame:
+    """A stored row for each text: (row, id, key, hash and place of its runs, inside). A run that repeats within the text is listed once."""
+
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at : at + 1000]
-                hashes, starts, ends, again = [], [], [], []
-                for text in part["text"]:
-                    h, a, b = sentence_runs(text or "", sentences)
-                    earliest = np.zeros(len(h), bool)
-                    earliest[np.unique(h, return_index=True)[1]] = True
-                    hashes.append(h.view(np.int64))
-                    starts.append(a)
-                    ends.append(b)
-                    again.append(~earliest)
-                yield pd.DataFrame({"id": part["id"], "key": part["key"], "hash": hashes, "start": starts, "end": ends, "again": again})
+            for block in text_blocks(batch["text"].tolist()):
+                part = batch.iloc[block]
+                found = [sentence_runs(text or "", sentences)[0] for text in part["text"]]
+                again = [_repeats(h) for h in found]
+                places = [np.flatnonzero(~r).astype(np.int32) for r in again]
+                hashes = [h[p].view(np.int64) for h, p in zip(found, places)]
+                yield pd.DataFrame({"id": part["id"], "key": part["key"], "hash": hashes, "place": places, "inside": [bool(r.any()) for r in again]})
 
     d = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).select("id", F.xxhash64("id", "text").alias("key"), "text")
     kind = d.schema["id"].dataType.simpleString()
-    return materialize(d.mapInPandas(runs, f"id {kind}, key long, hash array<long>, start array<long>, end array<long>, again array<boolean>"), "sentence_runs")
+    stored = d.mapInPandas(runs, f"id {kind}, key long, hash array<long>, place array<int>, inside boolean")
+    return materialize(stored.withColumn("row", F.monotonically_increasing_id()), "sentence_runs")
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sentences: int = SENTENCES) -> DataFrame:
-    """(key, spans) for each text that repeats runs of others: character ranges to remove.
+def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sentences: int = SENTENCES) -> DataFrame:
+    """(key, places) for each text that repeats runs of others or of itself.
 
     Every run of every document is grouped by its hash; the smallest id keeps
-    it, and within one document its first occurrence. ``key`` is the hash of id and text.
+    it. ``places`` numbers the runs that a smaller id holds too; ``key`` is the hash of id and text.
     """
     stored = _stored_runs(docs, id_col, text_col, sentences)
-    runs = stored.select("id", "key", F.explode(F.arrays_zip("hash", "start", "end", "again")).alias("r")).select("id", "key", "r.*")
-    first = runs.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.max(F.col("id").isNull()).alias("unnamed"), F.max("again").alias("inside"))
-    shared = first.where("first < last OR (unnamed AND first IS NOT NULL) OR inside").select("hash", "first")
-    later = F.col("again") | (F.col("first").isNotNull() & (F.col("id").isNull() | (F.col("id") > F.col("first"))))
-    cut = runs.join(shared, "hash").where(later)
-    return cut.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-
-
-def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    """The texts without the union of their spans, and how many separate stretches went."""
-    kept, gone = [], []
-    for text, ranges in zip(texts, spans):
-        at, n, parts = 0, 0, []
-        if ranges is not None:
-            for a, b in sorted((r["start"], r["end"]) for r in ranges):
-                if a > at or not n:
-                    parts.append(text[at:a])
-                    n += 1
-                at = max(at, b)
-        kept.append(text if not n else "".join([*parts, text[at:]]))
-        gone.append(n)
-    return pd.DataFrame({"text": kept, "spans": gone})
+    runs = stored.select("row", "id", F.explode(F.arrays_zip("hash", "place")).alias("r")).select("row", "id", "r.*")
+    shared = runs.groupBy("hash").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1 AND first IS NOT NULL").select("hash", "first")
+    later = runs.join(shared, "hash").where(F.col("id").isNull() | (F.col("id") > F.col("first")))
+    places = later.groupBy("row").agg(F.collect_set("place").alias("places"))
+    texts = stored.select("row", "key", "inside").join(places, "row", "left").where("inside OR places IS NOT NULL")
+    return texts.groupBy("key").agg(F.first("places").alias("places"))
+
+
+def _without(sentences: int):
+    """The texts without their listed runs and inner repeats, and how many separate stretches went."""
+
+    def cut(texts: pd.Series, listed: pd.Series, touched: pd.Series) -> pd.DataFrame:
+        kept, gone = [], []
+        for text, places, some in zip(texts, listed, touched):
+            at, n, parts = 0, 0, []
+            if some and text:
+                hashes, starts, ends = sentence_runs(text, sentences)
+                out = _repeats(hashes)
+                out[[] if places is None else np.asarray(places, np.int64)] = True
+                for a, b in zip(starts[out].tolist(), ends[out].tolist()):
+                    if a > at or not n:
+                        parts.append(text[at:a])
+                        n += 1
+                    at = max(at, b)
+            kept.append("".join([*parts, text[at:]]) if n else text)
+            gone.append(n)
+        return pd.DataFrame({"text": kept, "spans": gone})
+
+    return cut
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sentences: int = SENTENCES, removed_col: str | None = None) -> DataFrame:
@@ -113,11 +125,12 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     null. Rows with equal ids count as one document and don't take from each other; rows
     without an id come after all others. An empty table gives an empty table.
     """
-    spans = repeated_spans(docs, id_col, text_col, sentences)
-    key, found, cut = free_name(docs, "row_key"), free_name(docs, "found_spans"), free_name(docs, "cut_text")
-    spans = spans.select(F.col("key").alias(found + "_of"), F.col("spans").alias(found))
-    joined = docs.withColumn(key, F.xxhash64(id_col, text_col)).join(spans, F.col(key) == F.col(found + "_of"), "left")
-    joined = joined.withColumn(cut, F.pandas_udf(_without, "text string, spans int")(F.col(text_col), F.col(found)))
+    found = repeated_runs(docs, id_col, text_col, sentences)
+    key, wanted, places, cut = (free_name(docs, x) for x in ("row_key", "wanted_key", "run_places", "cut_text"))
+    found = found.select(F.col("key").alias(wanted), F.col("places").alias(places))
+    joined = docs.withColumn(key, F.xxhash64(id_col, text_col)).join(found, F.col(key) == F.col(wanted), "left")
+    without = F.pandas_udf(_without(sentences), "text string, spans int")
+    joined = joined.withColumn(cut, without(F.col(text_col), F.col(places), F.col(wanted).isNotNull()))
     removed = [F.col(cut)["spans"].alias(removed_col)] if removed_col else []
     return joined.select(*(F.col(cut)["text"].alias(c) if c == text_col else F.col(c) for c in docs.columns), *removed)
 
