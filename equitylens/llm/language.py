@@ -162,7 +162,8 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     known = known.withColumn("h", F.xxhash64("text"))
     sizes = known.groupBy("lang").agg(F.approx_count_distinct("h").alias("n"))
     share = F.pmod("h", F.lit(1 << 30)) / F.lit(1 << 30)
-    some = known.join(sizes, "lang").where(share < 2 * most / F.col("n")).dropDuplicates(["lang", "h"])
+    # One row for each language, so that texts are thinned out before any of them is moved.
+    some = known.join(F.broadcast(sizes), "lang").where(share < 2 * most / F.col("n")).dropDuplicates(["lang", "h"])
     place = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
     rows = sorted((r["lang"], r["h"], r["text"]) for r in some.withColumn("k", place).where(F.col("k") <= most).collect())
     return train([r[2] for r in rows], [r[0] for r in rows]) if rows else None
