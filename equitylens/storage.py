@@ -69,15 +69,28 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
+_REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(df, name: str):
     """Write ``df`` once as a Parquet table below the shared folder and read it back.
 
     This cuts the lineage for plans that several branches of a job read,
     computing the rows once (a reliable ``checkpoint()`` of an unpersisted
     plan computes them twice). Every call writes a new folder, so a table that
-    a lazy DataFrame still reads is never overwritten by a later job.
+    a lazy DataFrame still reads is never overwritten by a later job. Spark may
+    delete the shuffle files of the write as soon as it is done; the session's
+    own choice about them holds again afterwards.
     """
     spark = df.sparkSession
     path = output_path(spark, "shared", name, uuid.uuid4().hex)
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(_REMOVE_SHUFFLE_FILES, None)
+    spark.conf.set(_REMOVE_SHUFFLE_FILES, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_REMOVE_SHUFFLE_FILES)
+        else:
+            spark.conf.set(_REMOVE_SHUFFLE_FILES, before)
     return spark.read.parquet(path)
