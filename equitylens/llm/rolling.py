@@ -41,6 +41,12 @@ def slice_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mixed((sums[end] - sums[start]) * _both_powers(len(sums))[1][start] + (end - start).astype(np.uint64))
 
 
+def window_hashes(sums: np.ndarray, width: int) -> np.ndarray:
+    """``slice_hashes`` of all slices of ``width`` symbols."""
+    n = max(0, len(sums) - width)
+    return mixed((sums[width:] - sums[:n]) * _both_powers(len(sums))[1][:n] + np.uint64(width))
+
+
 def sliding(best: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
     """``best`` (np.minimum or np.maximum) over each window of ``width`` neighbours."""
     done = 1
