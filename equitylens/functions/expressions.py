@@ -65,10 +65,6 @@ def pct(a: str | Column, b: str | Column, digits: int = 1) -> Column:
     return round_half_even(F.try_divide(col_of(a).cast("double") * F.lit(100.0), col_of(b).cast("double")), digits)
 
 
-def count_where(cond: Column) -> Column:
-    return F.count_if(cond)
-
-
 def seeded_unit(key: str | Column, seed: int, salt: str) -> Column:
     """A uniform draw in [0, 1) that depends only on ``key``, ``seed`` and ``salt``.
 

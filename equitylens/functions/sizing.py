@@ -1,4 +1,4 @@
-"""Size-checked broadcast and distributed global ranking."""
+"""Distributed global ranking."""
 
 from __future__ import annotations
 
@@ -7,39 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a count proves it small, else leave it to a shuffle join.
-
-    The count reads at most ``max_rows + 1`` rows, so the check stays cheap
-    even when the side turns out to be large.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+from ..storage import materialize
 
 
 def ordered_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add 1-based positions in a total ``order`` without a single-task window.
 
-    Rows are range-partitioned and sorted on the order, each row takes its
-    index within its partition, and a table of partition sizes (one row per
-    partition) gives every partition its offset. ``order`` must be total,
-    ending in a unique key, so equal keys never straddle partitions ambiguously.
+    Rows are range-partitioned and sorted on the order, and each row is stored
+    with its partition and its index there. A table of partition sizes (one row
+    per partition) then gives every partition its offset. Sizes and rows come from the one stored table:
+    two separate range shuffles could draw different boundaries. ``order`` must be
+    total, ending in a unique key.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
-        "_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    )
-    sizes = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_part", "_offset")
-    return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_idx") + F.lit(1)).cast("int"))
-        .drop("_mid", "_part", "_idx", "_offset")
-    )
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
+    stored = materialize(ranged, "ordered_rows").withColumns({
+        "_part": F.shiftright("_mid", 33), "_idx": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)),
+    })
+    sizes = stored.groupBy("_part").agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_offset"))
+    positions = (F.col("_offset") + F.col("_idx") + F.lit(1)).cast("int").alias(name)
+    return stored.join(offsets, "_part").select(*df.columns, positions)

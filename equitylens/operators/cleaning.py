@@ -159,12 +159,6 @@ def latest_per_key(df: DataFrame, key: str = "employee_id", order: str = "export
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def duplicate_count(df: DataFrame) -> int:
-    """Rows that ``dropDuplicates`` would remove: input count minus distinct count."""
-    row = df.groupBy(*df.columns).count().agg(F.sum(F.col("count") - 1).alias("dropped")).first()
-    return int(row["dropped"] or 0)
-
-
 def drop_incomplete(df: DataFrame, subset: Sequence[str] = ("department", "job_level", "exit_status")) -> DataFrame:
     """Drop rows missing any listed column; blank strings count as present."""
     return df.dropna(how="any", subset=list(subset))

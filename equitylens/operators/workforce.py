@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ..config import AuditThresholds
 from ..functions.expressions import pct, round_half_even
-from ..functions.sizing import bounded_broadcast
 
 FEMALE = "Female"
 MALE = "Male"
@@ -27,6 +26,29 @@ REQUIRED_STAFF_COLUMNS = ("gender", "department", "job_level", "years_at_firm")
 BY = ("org_id",)
 
 
+def check_required(df: DataFrame, required: Sequence[str] = REQUIRED_STAFF_COLUMNS) -> None:
+    """Raise, naming every missing column, when ``df`` lacks a required one."""
+    present = set(df.columns)
+    missing = [c for c in required if c not in present]
+    if missing:
+        raise ValueError(f"staff table is missing required columns: {', '.join(missing)}")
+
+
+def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_STAFF_COLUMNS) -> DataFrame:
+    """Reject a table that lacks any required column, naming every missing one.
+
+    Returns one row per required column with ``present`` true.
+    """
+    check_required(df, required)
+    spark = df.sparkSession
+    return spark.createDataFrame([(c, True) for c in required], "column_name string, present boolean")
+
+
+STAFF_COLUMNS = ("gender", "department", "job_level", "years_at_firm")
+
+BY = ("org_id",)
+
+
 def check_required(df: DataFrame, required: Sequence[str] = REQUIRED_STAFF_COLUMNS) -> None:
     """Raise, naming every missing column, when ``df`` lacks a required one."""
     present = set(df.columns)
@@ -139,11 +161,8 @@ def tenure_gap(cube: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 
 def checked_ladder(ladder: DataFrame) -> DataFrame:
-    """The job ladder marked for broadcast once a count proves it small.
-
-    Check it once per job and pass the result to the ladder joins below.
-    """
-    return bounded_broadcast(ladder.select("level_rank", "level_name", "is_leadership"))
+    """The columns of the job ladder that the joins below need; Spark broadcasts it by its size."""
+    return ladder.select("level_rank", "level_name", "is_leadership")
 
 
 def level_representation(cube: DataFrame, ladder: DataFrame, by: Sequence[str] = BY) -> DataFrame:

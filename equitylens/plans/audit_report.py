@@ -15,15 +15,15 @@ from ..operators import enrich as en
 from ..operators import findings as fnd
 from ..operators import retrieval as rt
 from ..operators import workforce as wf
-from ..sources.tables import MODEL_REPLIES, read_table
-from ..storage import input_tag, output_path
-from .retrieval_jobs import finding_citations
+from ..storage import input_tag, materialize, output_path
+from .feedback_jobs import action_plan
+from .retrieval_jobs import finding_citations, passages_of_findings
 from .staff_audit import StaffAudit
 
 SECTIONS = {"snapshot": 1, "departments": 2, "levels": 3, "findings": 4, "actions": 5}
 
 
-def report_lines(audit: StaffAudit, verdicts: DataFrame, actions: DataFrame) -> DataFrame:
+def report_lines(audit: StaffAudit, verdicts: DataFrame, passages: DataFrame, actions: DataFrame) -> DataFrame:
     """``(org_id, section, line_no, text)`` rows of every employer's report, in order."""
     snap = audit.snapshot().join(audit.leadership(), "org_id").select(
         "org_id", F.lit("snapshot").alias("section"), F.lit(0).alias("_k1"), F.lit("").alias("_k2"),
@@ -47,32 +47,43 @@ def report_lines(audit: StaffAudit, verdicts: DataFrame, actions: DataFrame) ->
         "org_id", F.lit("findings").alias("section"), F.col("finding_no").alias("_k1"), F.lit("").alias("_k2"),
         F.format_string("%d. [%s] %s. %s", "finding_no", "severity", "issue", "verdict").alias("text"),
     )
+    quotes = passages.select(
+        "org_id", F.lit("findings").alias("section"), F.col("finding_no").alias("_k1"), F.format_string("%010d", "rank").alias("_k2"),
+        F.format_string("   Handbook passage %d: %s", "rank", rt.excerpt("text")).alias("text"),
+    )
     acts = actions.select(
         "org_id", F.lit("actions").alias("section"), F.col("item_no").alias("_k1"), F.lit("").alias("_k2"),
         F.format_string("Action %d: %s", "item_no", "item").alias("text"),
     )
-    lines = snap.unionByName(depts).unionByName(levels).unionByName(finds).unionByName(acts)
+    lines = snap.unionByName(depts).unionByName(levels).unionByName(finds).unionByName(quotes).unionByName(acts)
     order = F.create_map(*[x for k, v in SECTIONS.items() for x in (F.lit(k), F.lit(v))])
     w = Window.partitionBy("org_id").orderBy(order[F.col("section")], "_k1", "_k2")
     return lines.withColumn("line_no", F.row_number().over(w).cast("int")).select("org_id", "section", "line_no", "text")
 
 
-def _verdicts(spark: SparkSession, data_dir: str, audit: StaffAudit) -> DataFrame:
-    cited = finding_citations(spark, data_dir, audit.findings())
-    return rt.synthesize_verdict(cited, audit.config.verdicts)
+def _verdicts(spark: SparkSession, data_dir: str, audit: StaffAudit) -> tuple[DataFrame, DataFrame]:
+    """The findings with their verdicts, and the passages that these cite."""
+    passages = materialize(passages_of_findings(spark, data_dir, audit.findings()), "finding_passages")
+    cited = finding_citations(spark, data_dir, audit.findings(), passages)
+    return rt.synthesize_verdict(cited, audit.config.verdicts), passages
+
 
+def policy_audit(spark: SparkSession, data_dir: str, backend: en.Backend | None = None) -> DataFrame:
+    """The whole audit written as ordered report lines per employer.
 
-def policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole audit written as ordered report lines per employer."""
+    With a ``backend`` the action plans are asked of the model; without one
+    the stored replies are used. A failed call leaves an employer without actions.
+    """
     audit = StaffAudit.load(spark, data_dir)
-    actions = en.action_plan(read_table(spark, data_dir, MODEL_REPLIES))
-    lines = report_lines(audit, _verdicts(spark, data_dir, audit), actions)
+    verdicts, passages = _verdicts(spark, data_dir, audit)
+    lines = report_lines(audit, verdicts, passages, action_plan(spark, data_dir, backend))
     path = output_path(spark, "audit_report", input_tag(data_dir))
-    lines.write.mode("overwrite").partitionBy("org_id").parquet(path)
-    return spark.read.parquet(path).select("org_id", "section", "line_no", "text")
+    lines.repartition("org_id").write.mode("overwrite").partitionBy("org_id").parquet(path)
+    schema = "section string, line_no int, text string, org_id bigint"
+    return spark.read.schema(schema).parquet(path).select("org_id", "section", "line_no", "text")
 
 
-def web_audit_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def web_audit_view(spark: SparkSession, data_dir: str, backend: en.Backend | None = None) -> DataFrame:
     """Validated staff table to dashboard panels: KPIs, bands, chart data, findings, verdicts, plan.
 
     Rows are ``(org_id, panel, item, label, value, text)``; each panel of the
@@ -101,13 +112,13 @@ def web_audit_view(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("female_pct").alias("value"), F.lit(None).cast("string").alias("text"),
     )
     details = fnd.finding_details(findings, audit.departments(), audit.gaps())
-    verdicts = _verdicts(spark, data_dir, audit).join(details.select("org_id", "finding_no", "female", "total"), ["org_id", "finding_no"], "left")
+    verdicts = _verdicts(spark, data_dir, audit)[0].join(details.select("org_id", "finding_no", "female", "total"), ["org_id", "finding_no"], "left")
     find_rows = verdicts.select(
         "org_id", F.lit("findings").alias("panel"), F.col("finding_no").alias("item"),
         F.concat_ws(" ", "severity", "kind", F.coalesce("department", F.lit(""))).alias("label"),
         F.col("value"), F.concat_ws(" | ", "issue", "verdict", "citations").alias("text"),
     )
-    plan = en.action_plan(read_table(spark, data_dir, MODEL_REPLIES)).select(
+    plan = action_plan(spark, data_dir, backend).select(
         "org_id", F.lit("plan").alias("panel"), F.col("item_no").alias("item"), F.lit("action").alias("label"),
         F.lit(None).cast("double").alias("value"), F.col("item").alias("text"),
     )

@@ -8,7 +8,7 @@ the raw replies first, and parse the stored rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import ERROR_SCORE, ERROR_SENTIMENT, ERROR_SUMMARY, NO_FEEDBACK, TRIAGE_SCORE, TRIAGE_SENTIMENT, TRIAGE_SUMMARY
@@ -39,6 +39,12 @@ def parse_numbered_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return en.parse_numbered_items(replies(spark, data_dir))
 
 
+def _next_ids(stored: DataFrame, key: str) -> Column:
+    """Ids above every stored one, so that new replies win over those they repeat."""
+    last = stored.agg(F.coalesce(F.max("reply_id"), F.lit(0))).scalar()
+    return last + F.lit(1) + F.pmod(F.xxhash64(key), F.lit(1 << 40))
+
+
 def action_plan(spark: SparkSession, data_dir: str, backend: en.Backend | None = None) -> DataFrame:
     """Per employer, the three actions of its latest plan reply; none after a failed call.
 
@@ -53,7 +59,7 @@ def action_plan(spark: SparkSession, data_dir: str, backend: en.Backend | None =
         prompts = action_context(spark, data_dir)
         answered = en.llm_map(prompts, "prompt", backend)
         new = prompts.join(answered, "prompt").select(
-            (F.lit(1 << 40) + F.col("org_id")).alias("reply_id"), "org_id", F.lit(None).cast("string").alias("employee_id"),
+            _next_ids(stored, "org_id").alias("reply_id"), "org_id", F.lit(None).cast("string").alias("employee_id"),
             F.lit("action_plan").alias("task"), "reply", "error", F.current_timestamp().alias("received_at"),
         )
         path = output_path(spark, "action_plan_replies", input_tag(data_dir))
@@ -79,7 +85,7 @@ def feedback_analysis(spark: SparkSession, data_dir: str, backend: en.Backend |
         raw_path = output_path(spark, "feedback_replies", tag)
         answered.write.mode("overwrite").parquet(raw_path)
         fresh = todo.join(spark.read.parquet(raw_path), "prompt").select(
-            (F.lit(1 << 40) + F.xxhash64("employee_id").bitwiseAND(F.lit((1 << 39) - 1))).alias("reply_id"),
+            _next_ids(stored, "employee_id").alias("reply_id"),
             "org_id", "employee_id", F.lit("feedback").alias("task"), "reply", "error",
             F.current_timestamp().alias("received_at"),
         )

@@ -146,7 +146,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = raw.agg(
         F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in raw.columns]
     )
-    types = {f.name: f.dataType.simpleString() for f in raw.schema.fields}
+    types = dict(spark.read.parquet(table_path(data_dir, HR_RECORDS)).dtypes)
     stacked = F.explode(
         F.array(
             *[

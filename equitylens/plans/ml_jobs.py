@@ -25,9 +25,12 @@ PROFILE = {"female_ratio": "z_female_ratio", "avg_level": "z_level", "avg_salary
 
 
 def attrition_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current employees with a 0/1 attrition target, all features present, and their split."""
+    """Current employees with a 0/1 attrition target and their split.
+
+    Cleaning has filled the numbers; a missing department is a category of its own.
+    """
     hr = cl.encode_target(hr_snapshot(spark, data_dir))
-    return ml.train_test_split(ml.usable(hr, ml.ATTRITION_FEATURES))
+    return ml.train_test_split(ml.usable(hr, ("tenure_years", "salary")))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,29 +88,26 @@ def score_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    joined = reviews_with_tenure(spark, data_dir)
-    return joined.groupBy("rating_score", "tenure_years").agg(F.count(F.lit(1)).alias("n"))
+    return _counted(reviews_with_tenure(spark, data_dir))
 
 
-def train_promotion(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """Fit on every decided review, counted per distinct (rating, tenure, label) as a row weight.
-
-    The two features take few distinct values, so the forest trains on a
-    few hundred weighted rows however many reviews there are.
-    """
-    rows = reviews_with_tenure(spark, data_dir).groupBy("rating_score", "tenure_years", "eligible").agg(
-        F.count(F.lit(1)).cast("double").alias("weight")
-    ).select("rating_score", "tenure_years", F.col("eligible").cast("double").alias("eligible"), "weight")
-    rows = materialize(rows, "promotion_rows")
-    model = ml.fit_checked(ml.promotion_pipeline(weight="weight"), rows, min_rows=1)
+def train_promotion(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
+    """Fit and save the promotion forest on every decided review; also returns the stored reviews."""
+    rows = reviews_with_tenure(spark, data_dir).select("cycle", "rating_score", "tenure_years", F.col("eligible").cast("double").alias("eligible"))
+    rows = materialize(ml.spread(rows), "promotion_rows")
+    model = ml.fit_checked(ml.promotion_pipeline(), rows, min_rows=1)
     model.write().overwrite().save(_model_path(spark, "promotion", data_dir))
-    return model
+    return model, rows
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("rating_score", "tenure_years").agg(F.count(F.lit(1)).alias("n"))
 
 
 def promotion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the promotion forest on rating and tenure only; probability of eligibility per pair."""
-    model = train_promotion(spark, data_dir)
-    scored = ml.positive_probability(model.transform(_pairs(spark, data_dir)), "p_eligible")
+    model, rows = train_promotion(spark, data_dir)
+    scored = ml.positive_probability(model.transform(_counted(rows)), "p_eligible")
     return scored.select("rating_score", "tenure_years", "n", "p_eligible")
 
 
@@ -133,19 +133,19 @@ def promotion_driver_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows are ``(section, key, metric, value)``.
     """
-    model = train_promotion(spark, data_dir)
+    model, rows = train_promotion(spark, data_dir)
 
     def predict(grid: DataFrame) -> DataFrame:
         return ml.positive_probability(model.transform(grid), "prediction")
 
-    phi = ml.shapley_two(_pairs(spark, data_dir), predict)
+    phi = ml.shapley_two(_counted(rows), predict)
     impact = ml.feature_impact(phi, {"rating_score": "phi_rating", "tenure_years": "phi_tenure"}).select(
         F.lit("driver").alias("section"), F.col("feature").alias("key"), F.lit("impact").alias("metric"), F.col("impact").alias("value")
     )
     ratio = sc.promotion_score_ratio(eligible_reviews(spark, data_dir)).select(
         F.lit("score_ratio").alias("section"), F.col("cycle").alias("key"), F.lit("ratio").alias("metric"), F.col("ratio").alias("value")
     )
-    lift = sc.promotion_tenure_lift(reviews_with_tenure(spark, data_dir)).select(
+    lift = sc.promotion_tenure_lift(rows).select(
         F.lit("tenure_lift").alias("section"), F.col("cycle").alias("key"), F.lit("lift").alias("metric"), F.col("lift").alias("value")
     )
     return impact.unionByName(ratio).unionByName(lift)

@@ -68,11 +68,11 @@ def test_knn_matches_brute_force_with_ties(spark):
     assert got[(1, 1)][0] == 0 and got[(1, 2)][0] == 100
 
 
-def test_knn_without_broadcast_equals_broadcast(spark, sf001):
+def test_knn_does_not_depend_on_the_blocks(spark, sf001):
     q = retrieval_jobs._queries(spark, sf001)
     c = retrieval_jobs._corpus(spark, sf001)
     a = rt.knn_join(q, c, k=3).collect()
-    b = rt.knn_join(q, c, k=3, broadcast_max_rows=0, salt_buckets=5).collect()
+    b = rt.knn_join(q, c, k=3, block=16).collect()
     assert sorted(a) == sorted(b)
 
 
