@@ -148,8 +148,11 @@ def action_plan(replies: DataFrame, n: int = 3) -> DataFrame:
     return items.select("org_id", "item_no", "item", "reply_id")
 
 
-def feedback_results(hr: DataFrame, replies: DataFrame) -> DataFrame:
-    """Sentiment, summary and score per employee, from triage or from the employee's latest reply."""
+def feedback_results(hr: DataFrame, replies: DataFrame, with_parsed: bool = False) -> DataFrame:
+    """Sentiment, summary and score per employee, from triage or from the employee's latest reply.
+
+    ``with_parsed`` adds whether the score was read from the reply or is the default.
+    """
     empty = is_empty_comment("feedback_text")
     staff = hr.select("employee_id", empty.alias("_empty"))
     latest = latest_reply(replies, "feedback", ["employee_id"])
@@ -177,6 +180,7 @@ def feedback_results(hr: DataFrame, replies: DataFrame) -> DataFrame:
         pick(F.lit(TRIAGE_SENTIMENT), F.lit(ERROR_SENTIMENT), parsed["sentiment"]).alias("sentiment"),
         pick(F.lit(TRIAGE_SUMMARY), F.lit(ERROR_SUMMARY), parsed["summary"]).alias("summary"),
         pick(F.lit(TRIAGE_SCORE), F.lit(ERROR_SCORE), parsed["score"]).cast("int").alias("score"),
+        *([parsed["score_parsed"].alias("score_parsed")] if with_parsed else []),
     )
 
 
@@ -251,7 +255,7 @@ def render_rows(table: DataFrame, cols: Sequence[str]) -> Column:
     return F.concat_ws(", ", *[F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("NULL"))) for c in cols])
 
 
-SENTIMENT_CLASSES = ("positive", "neutral", "negative", "mixed")
+SENTIMENT_CLASSES = ("positive", "neutral", "negative", "mixed", "other")
 
 
 def feedback_by_group(results: DataFrame, hr: DataFrame, by: Sequence[str] = ("org_id", "department")) -> DataFrame:
@@ -259,10 +263,11 @@ def feedback_by_group(results: DataFrame, hr: DataFrame, by: Sequence[str] = ("o
 
     A model sentiment is classed by its letters alone, lower-cased, so markup
     such as ``**Positive**`` counts as positive; anything else is "other".
-    Shares and the mean are over the model-analysed comments.
+    Shares are over the model-analysed comments, the mean over those whose
+    reply holds a readable score. ``results`` comes with ``score_parsed``.
     """
     letters = F.lower(F.regexp_replace(F.col("sentiment"), r"[^\p{L}]", ""))
-    cls = F.when(letters.isin(*SENTIMENT_CLASSES), letters).otherwise(F.lit("other"))
+    cls = F.when(letters.isin(*SENTIMENT_CLASSES[:-1]), letters).otherwise(F.lit("other"))
     j = results.join(hr.select("employee_id", *by), "employee_id")
     for b in by:
         j = j.where(F.col(b).isNotNull())
@@ -275,5 +280,5 @@ def feedback_by_group(results: DataFrame, hr: DataFrame, by: Sequence[str] = ("o
             (F.count_if(model & (cls == c)) * F.lit(100.0) / F.nullif(analysed, F.lit(0))).alias(f"{c}_pct")
             for c in SENTIMENT_CLASSES
         ],
-        F.avg(F.when(model, F.col("score"))).alias("mean_score"),
+        F.avg(F.when(model & F.col("score_parsed"), F.col("score"))).alias("mean_score"),
     )

@@ -12,7 +12,7 @@ from ..functions import sqltext as q
 from ..operators import enrich as en
 from ..operators import scores as sc
 from ..sources.tables import JOB_LADDER, STAFF_ROSTER, read_table
-from .feedback_jobs import FEEDBACK_ANALYSIS_SQL, replies
+from .feedback_jobs import FEEDBACK_ANALYSIS_SQL, PARSE_FEEDBACK_SQL, replies
 from .hr_jobs import CURRENT_EMPLOYEE_SNAPSHOT_SQL, HR_CTE, hr_snapshot, shared_snapshot
 from .staff_audit import StaffAudit
 
@@ -38,13 +38,13 @@ def attrition_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def feedback_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per employer and department: sentiment shares and mean inclusion score of analysed feedback."""
     hr = shared_snapshot(spark, data_dir, ("employee_id", "org_id", "department", "feedback_text"))
-    return en.feedback_by_group(en.feedback_results(hr, replies(spark, data_dir)), hr)
+    return en.feedback_by_group(en.feedback_results(hr, replies(spark, data_dir), with_parsed=True), hr)
 
 
 def feedback_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per employer and job level: sentiment shares and mean inclusion score of analysed feedback."""
     hr = shared_snapshot(spark, data_dir, ("employee_id", "org_id", "job_level", "feedback_text"))
-    return en.feedback_by_group(en.feedback_results(hr, replies(spark, data_dir)), hr, by=("org_id", "job_level"))
+    return en.feedback_by_group(en.feedback_results(hr, replies(spark, data_dir), with_parsed=True), hr, by=("org_id", "job_level"))
 
 
 PAY_GAP_BY_LEVEL_SQL = f"""WITH {HR_CTE},
@@ -70,9 +70,11 @@ _CLS = "CASE WHEN lower(regexp_replace(fa.sentiment, '[^\\p{L}]', '', 'g')) IN (
 
 FEEDBACK_BY_DEPARTMENT_SQL = f"""
 SELECT h.org_id, h.department, count(*) AS employees, count(*) FILTER (WHERE fa.source = 'model') AS analysed,
-       {", ".join(f"count(*) FILTER (WHERE fa.source = 'model' AND {_CLS} = '{c}') * 100.0 / nullif(count(*) FILTER (WHERE fa.source = 'model'), 0) AS {c}_pct" for c in ("positive", "neutral", "negative", "mixed"))},
-       avg(fa.score) FILTER (WHERE fa.source = 'model') AS mean_score
+       {", ".join(f"count(*) FILTER (WHERE fa.source = 'model' AND {_CLS} = '{c}') * 100.0 / nullif(count(*) FILTER (WHERE fa.source = 'model'), 0) AS {c}_pct" for c in ("positive", "neutral", "negative", "mixed", "other"))},
+       avg(fa.score) FILTER (WHERE fa.source = 'model' AND p.score_parsed) AS mean_score
 FROM ({FEEDBACK_ANALYSIS_SQL}) fa JOIN ({CURRENT_EMPLOYEE_SNAPSHOT_SQL}) h USING (employee_id)
+LEFT JOIN (SELECT employee_id, max(reply_id) AS reply_id FROM model_replies WHERE task = 'feedback' GROUP BY employee_id) l USING (employee_id)
+LEFT JOIN (SELECT DISTINCT reply_id, score_parsed FROM ({PARSE_FEEDBACK_SQL})) p USING (reply_id)
 WHERE h.department IS NOT NULL
 GROUP BY h.org_id, h.department
 """

@@ -15,6 +15,7 @@ from ..functions import sqltext as q
 from ..operators import profiling as pf
 from ..operators import scores as sc
 from ..sources.tables import PROMOTION_REVIEWS, read_table
+from ..sources.csv_io import csv_scan, csv_sink
 from ..storage import input_tag, output_path
 from .hr_jobs import HR_CTE, hr_snapshot, shared_snapshot
 
@@ -152,12 +153,8 @@ def eda_summary_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five summaries, one CSV folder per report, replacing earlier output."""
     path = output_path(spark, "eda_summary", input_tag(data_dir))
     hr = shared_snapshot(spark, data_dir, ("gender", "state_of_origin", "salary", "exit_status"))
-    summary_reports(hr).write.mode("overwrite").partitionBy("report").option(
-        "header", "true"
-    ).csv(path)
-    return spark.read.option("header", "true").schema("key_value string, value double, report string").csv(path).select(
-        "report", "key_value", "value"
-    )
+    csv_sink(summary_reports(hr), path, partition_by=["report"])
+    return csv_scan(spark, path, "key_value string, value double, report string").select("report", "key_value", "value")
 
 
 def gender_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from ..operators import cleaning as cl
 from ..sources.csv_io import csv_scan, csv_sink
 from ..sources.current_table import CurrentTable
 from ..sources.tables import HR_RECORDS, HR_RECORDS_SCHEMA, table_path
-from ..storage import input_tag, materialize, output_path
+from ..storage import input_tag, input_version, output_path, path_exists
 
 log = logging.getLogger("equitylens")
 
@@ -37,14 +37,16 @@ def hr_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_snapshot(spark: SparkSession, data_dir: str, cols: list[str] | tuple[str, ...]) -> DataFrame:
-    """The snapshot's ``cols``, computed once and stored for jobs with several branches.
+    """The snapshot's ``cols`` from a table stored once for each version of the raw extract.
 
-    Each branch of a combined job prunes and filters the snapshot differently,
-    and Spark pushes that down to the scan, so the branches would each repeat
-    the snapshot's shuffle. Writing the narrow projection to the shared folder
-    computes it once and cuts the lineage.
+    Jobs with several branches would otherwise repeat the snapshot's shuffle in
+    each. The first such job writes the snapshot, later ones read their columns of it
+    until the files of the extract change.
     """
-    return materialize(hr_snapshot(spark, data_dir).select(*cols), "hr_snapshot")
+    path = output_path(spark, "hr_snapshot", input_version(spark, table_path(data_dir, HR_RECORDS)))
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        hr_snapshot(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*cols)
 
 
 @dataclass

@@ -2,9 +2,9 @@
 
 Everything goes below the shared folder the cluster names in
 ``spark.checkpoint.dir``; every executor can read it and it outlives any one
-executor, so a written table is also a safe place to cut lineage. Only when
-the session names no such folder does this module pick one itself, below the
-session's warehouse folder, and registers it as the checkpoint folder.
+executor, so a written table is also a safe place to cut lineage. A session on
+one machine may leave it unset: the folder is then picked below its warehouse. On a
+cluster that could be a local disk of each machine, so the setting is required there.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
@@ -48,6 +50,17 @@ def input_tag(*paths: str) -> str:
     return hashlib.sha1("\x00".join(paths).encode()).hexdigest()[:12]
 
 
+def input_version(spark: SparkSession, path: str) -> str:
+    """A tag for the files of a table as they now are: names, sizes and times of change."""
+    fs, jpath = hadoop_fs(spark, path)
+    files = fs.listFiles(jpath, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return input_tag(*sorted(found))
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop file system of ``path`` and the path object, for listing."""
     jvm = spark.sparkContext._jvm

@@ -25,6 +25,11 @@ from ..sources.current_table import CurrentTable
 from ..sources.tables import HR_RECORDS_SCHEMA, MODEL_REPLIES_SCHEMA
 
 
+def _trigger(every: str | None) -> dict:
+    """Keep running, with a batch ``every`` interval, or process what is there and stop."""
+    return {"processingTime": every} if every else {"availableNow": True}
+
+
 def stream_feedback_parse(
     spark: SparkSession,
     source: str,
@@ -32,6 +37,7 @@ def stream_feedback_parse(
     checkpoint: str,
     files_per_batch: int | None = None,
     wait: bool = True,
+    every: str | None = None,
 ):
     """Parse feedback replies arriving as Parquet files under ``source`` into ``target``."""
     reader = spark.readStream.schema(MODEL_REPLIES_SCHEMA)
@@ -42,7 +48,7 @@ def stream_feedback_parse(
         parsed.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**_trigger(every))
         .start(target)
     )
     if wait:
@@ -57,6 +63,7 @@ def stream_current_snapshot(
     checkpoint: str,
     files_per_batch: int | None = None,
     wait: bool = True,
+    every: str | None = None,
 ):
     """Maintain the latest raw row per employee from extract files arriving under ``source``."""
     table = CurrentTable(spark, table_path)
@@ -71,7 +78,7 @@ def stream_current_snapshot(
     query = (
         rows.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**_trigger(every))
         .start()
     )
     if wait:

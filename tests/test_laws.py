@@ -10,14 +10,17 @@ import re
 import tempfile
 
 import numpy as np
+from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from equitylens.functions.chunking import chunk_text
+from equitylens.functions.sizing import ordered_positions
 from equitylens.operators import cleaning as cl
 from equitylens.operators import ml
 from equitylens.operators import retrieval as rt
-from equitylens.plans import hr_analytics, hr_jobs, ml_jobs, retrieval_jobs
-from equitylens.sources.csv_io import csv_scan, csv_sink
+from equitylens.plans import audit_report, hr_analytics, hr_jobs, ml_jobs, retrieval_jobs
+from equitylens.sources.csv_io import csv_scan, csv_sink, load_csv
 from equitylens.sources.tables import HR_RECORDS_SCHEMA
 from equitylens.streaming import jobs as st
 
@@ -90,12 +93,13 @@ def test_csv_round_trip_keeps_every_value(spark):
     rows = [
         ("E1", 1, None, "", "  Port-d'argent ", 'say "hi", ok', "line1\nline2\r\n", "\t", "é😀", "NA", "null", " ", dt.datetime(2025, 1, 2, 3, 4, 5, 123456)),
         ("E1", 1, None, "", "  Port-d'argent ", 'say "hi", ok', "line1\nline2\r\n", "\t", "é😀", "NA", "null", " ", dt.datetime(2025, 1, 2, 3, 4, 5, 123456)),
+        ("\\N", 2, "\\\\N", "\\", "N", " \\N", '"', '""', ",", "a\\N", "", None, dt.datetime(2025, 1, 2)),
     ]
     df = spark.createDataFrame(rows, HR_RECORDS_SCHEMA)
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
     csv_sink(df, path)
     back = csv_scan(spark, path, HR_RECORDS_SCHEMA)
-    assert back.count() == 2 and back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+    assert back.count() == 3 and back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
 def test_approx_median_within_bounds(spark, sf001):
@@ -270,3 +274,67 @@ def test_promotion_label_shares(spark):
     ).collect():
         if r.n >= 10_000:
             assert abs(r.share - (0.7 if r.fav else 0.3)) <= 0.02
+
+
+def test_ranks_of_many_keys_have_no_gaps(spark):
+    df = spark.range(1_000_000).select((F.col("id") * 7919 % 1_000_003).alias("k"), F.uuid().alias("unused"))
+    out = ordered_positions(df, [F.col("k").asc()]).select("k", "position")
+    r = out.agg(F.countDistinct("position").alias("n"), F.min("position").alias("a"), F.max("position").alias("b")).first()
+    assert tuple(r) == (1_000_000, 1, 1_000_000)
+    assert out.select("position", F.row_number().over(Window.orderBy("k")).alias("p")).where("position <> p").isEmpty()
+
+
+def test_clusters_of_equal_profiles(spark):
+    rows = [("a", 1.0, 2.0), ("b", 1.0, 2.0), ("c", 5.0, 2.0)]
+    for n, points in ((3, rows), (3, [(k, 0.0, 0.0) for k in "abcd"]), (2, rows[1:]), (0, [])):
+        out = ml.kmeans_fixed_point(spark.createDataFrame(points, "k string, x double, y double"), "k", ["x", "y"]).collect()
+        assert len({r.cluster for r in out}) == n and len(out) == len(points)
+
+
+def test_promotion_forest_has_different_trees(spark, sf001):
+    model, _ = ml_jobs.train_promotion(spark, sf001)
+    trees = {t.toDebugString.split("\n", 1)[1] for t in model.stages[-1].trees}
+    assert len(model.stages[-1].trees) == 100 and len(trees) > 1
+
+
+def test_missing_value_tokens_of_other_tools(spark):
+    path = tempfile.mkdtemp(prefix="csv-tokens-")
+    with open(os.path.join(path, "a.csv"), "w", encoding="utf-8") as f:
+        f.write('name,n\nNA,1\n" NA",n/a\n"null",3\n"a, ""b""\nc",\n"",5\nNa,6\n')
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType())])
+    rows = [tuple(r) for r in load_csv(spark, path, schema).collect()]
+    assert rows == [(None, 1), (" NA", None), (None, 3), ('a, "b"\nc', None), (None, 5), ("Na", 6)]
+
+
+def test_findings_cite_passages_of_their_own_department(spark):
+    """Handbooks made up for the test, with one passage for each department."""
+    rules = spark.createDataFrame([(1, "Section T", ["tax apprentices"], []), (2, "Section A", None, ["audit", "mentors"])], "rule_order int, label string, any_of array<string>, all_of array<string>")
+    passages = spark.createDataFrame([(1, 1, [(1, "Tax apprentices are hired.")]), (1, 2, [(1, "Audit has MENTORS"), (2, "other")]), (1, 3, [])], "org_id long, finding_no int, passages array<struct<rank: int, text: string>>")
+    out = {r.finding_no: (r.citations, r.rules_matched) for r in rt.cite_sections(passages, rules, ["org_id", "finding_no"]).collect()}
+    assert out == {1: ("Section T", 1), 2: ("Section A", 1), 3: ("General DEI Mission (Section 1)", 0)}
+
+
+def test_audit_with_a_model_that_answers_and_one_that_fails(spark, sf0001):
+    def answer(prompt: str) -> str:
+        return "1. Hire\n2. Train\n3. Promote" if "Handbook passages" in prompt else ""
+
+    def fail(prompt: str) -> str:
+        raise TimeoutError("no answer")
+
+    lines = audit_report.policy_audit(spark, sf0001, answer)
+    assert dict(lines.dtypes)["org_id"] == "bigint"
+    texts = [r.text for r in lines.collect()]
+    assert any(t.endswith("Hire") for t in texts) and any("Handbook passage 1:" in t for t in texts)
+    assert audit_report.policy_audit(spark, sf0001, fail).where("section = 'actions'").isEmpty()
+
+
+def test_finding_passages_are_the_nearest_of_the_employer(spark, sf001):
+    found = retrieval_jobs.finding_passages(spark, sf001)
+    rows = found.collect()
+    owners = {r.doc_id: r.org_id for r in retrieval_jobs._docs(spark, sf001).select("doc_id", "org_id").collect()}
+    assert rows and all(owners[r.doc_id] == r.org_id for r in rows)
+    by = {}
+    for r in sorted(rows, key=lambda r: r.rank):
+        last = by.setdefault((r.org_id, r.finding_no), [])
+        assert r.rank == len(last) + 1 and (not last or last[-1] <= r.distance)
+        last.append(r.distance)
