@@ -114,7 +114,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     sizes = {r["good"]: r["n"] for r in known.groupBy("good").agg(F.count("*").alias("n")).collect()}
     limit = F.when(F.col("good"), sampled / max(1, sizes.get(True, 0))).otherwise(sampled / max(1, sizes.get(False, 0)))
     chosen = (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1 << 30)) / F.lit(1 << 30)) < limit
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(known.withColumn("chosen", chosen), "id")
+    # Labels grow with the documents, so they are never sent to every executor.
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(known.withColumn("chosen", chosen).hint("merge"), "id")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros((2, FEATURES), np.int64)
@@ -124,20 +125,20 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                 found = text_features(text)
                 counts[int(good), found] += 1
                 if chosen:
-                    rows.append((None, None, None, str(doc_id), good, found))
+                    rows.append((None, None, None, str(doc_id), good, found.astype("<i4").tobytes()))
             yield pd.DataFrame(rows, columns=names)
         seen = np.flatnonzero(counts.any(axis=0))
         yield pd.DataFrame({"bucket": seen, "n_good": counts[1, seen], "n_bad": counts[0, seen], "id": None, "good": None, "features": None})
 
     names = ["bucket", "n_good", "n_bad", "id", "good", "features"]
-    stored = materialize(texts.select("id", "text", "good", "chosen").mapInPandas(counted, "bucket int, n_good long, n_bad long, id string, good boolean, features array<int>"), "quality_features")
+    stored = materialize(texts.select("id", "text", "good", "chosen").mapInPandas(counted, "bucket int, n_good long, n_bad long, id string, good boolean, features binary"), "quality_features")
     counts = np.zeros((2, FEATURES))
     for r in stored.where("bucket IS NOT NULL").groupBy("bucket").agg(F.sum("n_good").alias("good"), F.sum("n_bad").alias("bad")).collect():
         counts[:, r["bucket"]] = r["good"], r["bad"]
     sample = sorted(((r["id"], r["good"], r["features"]) for r in stored.where("id IS NOT NULL").select("id", "good", "features").collect()), key=lambda r: (hash_order(r[0]), r[1], len(r[2])))
     good = np.array([r[1] for r in sample], bool)
     share = sizes.get(True, 0) / max(1, sum(sizes.values()))
-    return fit_model([np.asarray(r[2], np.int64) for r in sample], good, log_count_ratios(*counts), share)
+    return fit_model([np.frombuffer(r[2], "<i4").astype(np.int64) for r in sample], good, log_count_ratios(*counts), share)
 
 
 def hash_order(value: str) -> int:
