@@ -1,10 +1,12 @@
 """A stored "current" table: the latest row per key, kept by versioned upserts.
 
-Rows are spread over ``buckets`` by a hash of the key. An upsert reads only
-the buckets its rows fall into, merges them with its rows, and writes those
+Rows are spread over buckets by a hash of the key. An upsert reads only the
+buckets its rows fall into, merges them with its rows, and writes those
 buckets as a new version folder ``v=<n>/bucket=<b>``; untouched buckets stay
-where they are. A reader takes, for every bucket, its folder in the highest
-committed version (one with Spark's ``_SUCCESS`` marker) that rewrote it.
+where they are. It then writes a manifest, ``manifest/v=<n>``, that names the folder of
+every bucket, so a reader opens one manifest however many versions there are.
+
+The number of buckets follows the size of the first upsert and is kept in the manifest.
 
 A version is derived only from versions below it, so re-running an upsert
 with the same number rewrites the same content: a retried streaming batch or
@@ -14,84 +16,74 @@ a re-run job leaves the table unchanged. Old versions are kept as history.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..storage import list_dirs, path_exists
 
-DEFAULT_BUCKETS = 32
+#: A new table gets a bucket for so many rows, and this many at least.
+ROWS_PER_BUCKET, LEAST_BUCKETS = 1_000_000, 8
 
 
 class CurrentTable:
-    def __init__(
-        self, spark: SparkSession, path: str, key: str = "employee_id", order: str = "exported_at", buckets: int = DEFAULT_BUCKETS
-    ):
+    def __init__(self, spark: SparkSession, path: str, key: str = "employee_id", order: str = "exported_at", buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.order = order
         self.buckets = buckets
 
-    def _version_dir(self, v: int) -> str:
-        return f"{self.path}/v={v:012d}"
-
-    def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-
-    def versions(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, self.path):
-            if name.startswith("v=") and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def bucket_dirs(self, before: int | None = None, only: set[int] | None = None) -> list[str]:
-        """For each bucket, the folder of the latest committed version (below ``before``) holding it."""
-        latest: dict[int, str] = {}
-        for v in self.versions():
-            if before is not None and v >= before:
-                continue
-            vdir = self._version_dir(v)
-            for name in list_dirs(self.spark, vdir):
-                if name.startswith("bucket="):
-                    b = int(name[len("bucket="):])
-                    if only is None or b in only:
-                        latest[b] = f"{vdir}/{name}"
-        return [latest[b] for b in sorted(latest)]
+    def _latest(self, before: int | None = None) -> tuple[int, int, dict[int, str]] | None:
+        """(version, number of buckets, folder of each bucket) of the latest manifest below ``before``."""
+        found = sorted((int(name[2:]) for name in list_dirs(self.spark, f"{self.path}/manifest") if name.startswith("v=")), reverse=True)
+        for v in found:
+            folder = f"{self.path}/manifest/v={v:012d}"
+            if (before is None or v < before) and path_exists(self.spark, f"{folder}/_SUCCESS"):
+                rows = self.spark.read.schema("bucket int, folder string, buckets int").parquet(folder).collect()
+                return v, rows[0]["buckets"], {r["bucket"]: r["folder"] for r in rows if r["folder"]}
+        return None
 
     def read(self, before: int | None = None, only: set[int] | None = None) -> DataFrame | None:
         """The current rows (or those of the ``only`` buckets), as of versions below ``before``."""
-        dirs = self.bucket_dirs(before, only)
-        if not dirs:
-            return None
-        return self.spark.read.parquet(*dirs)
+        latest = self._latest(before)
+        folders = sorted(f for b, f in latest[2].items() if only is None or b in only) if latest else []
+        return self.spark.read.parquet(*(f"{self.path}/{f}" for f in folders)) if folders else None
 
-    def upsert(self, updates: DataFrame, version: int | None = None) -> DataFrame:
+    def upsert(self, updates: DataFrame, version: int | None = None) -> DataFrame | None:
         """Merge ``updates``: a key's row is replaced only by one with a later ``order`` value."""
+        latest = self._latest(version)
         if version is None:
-            vs = self.versions()
-            version = (vs[-1] + 1) if vs else 0
-        # The incoming rows are used twice (touched buckets, then the merge),
+            version = latest[0] + 1 if latest else 0
+        # The incoming rows are used several times (size, touched buckets, merge),
         # so they are kept for the duration of the upsert instead of recomputed.
         incoming = updates.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            # One row per touched bucket at most, so the list is bounded by ``buckets``.
-            touched = {r["bucket"] for r in incoming.select(self.bucket_of().alias("bucket")).distinct().collect()}
+            buckets = latest[1] if latest else self.buckets or max(LEAST_BUCKETS, -(-incoming.count() // ROWS_PER_BUCKET))
+            bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(buckets)).cast("int")
+            touched = {r["bucket"] for r in incoming.select(bucket.alias("bucket")).distinct().collect()}
+            folders = dict(latest[2]) if latest else {}
             if touched:
                 previous = self.read(before=version, only=touched)
-                merged = merge_latest(previous, incoming, self.key, self.order).withColumn("bucket", self.bucket_of())
-                merged.write.mode("overwrite").partitionBy("bucket").parquet(self._version_dir(version))
-            else:
-                self.spark.createDataFrame([], updates.schema).write.mode("overwrite").parquet(self._version_dir(version))
+                merged = merge_latest(previous, incoming, self.key, self.order, bucket)
+                merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={version:012d}")
+                folders |= {b: f"v={version:012d}/bucket={b}" for b in touched}
+            manifest = [(b, f, buckets) for b, f in sorted(folders.items())] or [(-1, None, buckets)]
+            rows = self.spark.createDataFrame(manifest, "bucket int, folder string, buckets int").coalesce(1)
+            rows.write.mode("overwrite").parquet(f"{self.path}/manifest/v={version:012d}")
         finally:
             incoming.unpersist()
         return self.read()
 
 
-def merge_latest(previous: DataFrame | None, updates: DataFrame, key: str, order: str) -> DataFrame:
-    """Latest row per key over the stored rows and the updates; stored rows win ties."""
+def merge_latest(previous: DataFrame | None, updates: DataFrame, key: str, order: str, bucket: Column) -> DataFrame:
+    """Latest row per key over the stored rows and the updates, with its ``bucket``; stored rows win ties.
+
+    Rows are dealt out by bucket once, which serves both the choice of the
+    latest row and the write: each bucket is written by one task.
+    """
     cols = updates.columns
     incoming = updates.select(*cols, F.lit(1).alias("_src"))
     both = incoming if previous is None else previous.select(*cols, F.lit(0).alias("_src")).unionByName(incoming)
-    w = Window.partitionBy(key).orderBy(F.col(order).desc(), F.col("_src").asc())
-    return both.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_src")
+    w = Window.partitionBy("bucket", key).orderBy(F.col(order).desc(), F.col("_src").asc())
+    dealt = both.withColumn("bucket", bucket).repartition("bucket")
+    return dealt.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_src")
