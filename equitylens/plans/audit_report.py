@@ -20,7 +20,7 @@ from .feedback_jobs import action_plan
 from .retrieval_jobs import finding_citations, passages_of_findings
 from .staff_audit import StaffAudit
 
-SECTIONS = {"snapshot": 1, "departments": 2, "levels": 3, "findings": 4, "actions": 5}
+SECTIONS = {"snapshot": 1, "departments": 2, "levels": 3, "findings": 4, "passages": 5, "actions": 6}
 
 
 def report_lines(audit: StaffAudit, verdicts: DataFrame, passages: DataFrame, actions: DataFrame) -> DataFrame:
@@ -48,8 +48,8 @@ def report_lines(audit: StaffAudit, verdicts: DataFrame, passages: DataFrame, ac
         F.format_string("%d. [%s] %s. %s", "finding_no", "severity", "issue", "verdict").alias("text"),
     )
     quotes = passages.select(
-        "org_id", F.lit("findings").alias("section"), F.col("finding_no").alias("_k1"), F.format_string("%010d", "rank").alias("_k2"),
-        F.format_string("   Handbook passage %d: %s", "rank", rt.excerpt("text")).alias("text"),
+        "org_id", F.lit("passages").alias("section"), F.col("finding_no").alias("_k1"), F.format_string("%010d", "rank").alias("_k2"),
+        F.format_string("Finding %d, passage %d: %s", "finding_no", "rank", rt.excerpt("text")).alias("text"),
     )
     acts = actions.select(
         "org_id", F.lit("actions").alias("section"), F.col("item_no").alias("_k1"), F.lit("").alias("_k2"),

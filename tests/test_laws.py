@@ -325,7 +325,7 @@ def test_audit_with_a_model_that_answers_and_one_that_fails(spark, sf0001):
     lines = audit_report.policy_audit(spark, sf0001, answer)
     assert dict(lines.dtypes)["org_id"] == "bigint"
     texts = [r.text for r in lines.collect()]
-    assert any(t.endswith("Hire") for t in texts) and any("Handbook passage 1:" in t for t in texts)
+    assert any(t.endswith("Hire") for t in texts) and any(t.startswith("Finding 1, passage 1: ") for t in texts)
     assert audit_report.policy_audit(spark, sf0001, fail).where("section = 'actions'").isEmpty()
 
 
