@@ -21,7 +21,7 @@ WORD = re.compile(r"[^\W\d_]+")
 FEATURES = 1 << 18
 GRAMS = (2, 3, 4)
 #: Texts that teach each language, and words that are labelled at once.
-SAMPLED, WORDS_AT_ONCE = 1500, 300_000
+SAMPLED, WORDS_AT_ONCE = 1500, 150_000
 
 
 def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -93,13 +93,16 @@ def train(texts: list[str], languages: list[str], length: int = 40, epochs: int
     The likelihood's gradient comes from forward-backward; steps are scaled by AdaGrad.
     """
     names = sorted(set(languages))
-    words = [(WORD.findall(t.lower()), names.index(x)) for t, x in zip(texts, languages)]
-    words = [x for x in words if x[0]]
+    number: dict[str, int] = {}  # texts are held as numbers of their words
+    words = [(np.array([number.setdefault(w, len(number)) for w in WORD.findall(t.lower())], np.int32), names.index(x)) for t, x in zip(texts, languages)]
+    words, listed = [x for x in words if len(x[0])], list(number)
+    del number
     draw = np.random.default_rng(seed)
     model = LanguageModel(names, np.zeros((FEATURES + 1, len(names))), np.zeros((len(names), len(names))))
     if not words:
         return model
     by_language = [[w for w, label in words if label == k] for k in range(len(names))]
+    taught = [k for k, found in enumerate(by_language) if found]
     squares, moves = np.full(model.weights.shape, 1e-2), np.full((len(names),) * 2, 1e-2)
     for _ in range(epochs * max(1, len(words) // 64)):
         lines, gold = [], np.zeros((64, length), np.int64)
@@ -107,12 +110,12 @@ def train(texts: list[str], languages: list[str], length: int = 40, epochs: int
             line: list[str] = []
             cuts = [0, *sorted(draw.integers(1, length, draw.integers(0, 3))), length]
             for a, b in zip(cuts, cuts[1:]):
-                label = int(draw.integers(len(names)))
+                label = taught[draw.integers(len(taught))]
                 source = by_language[label][draw.integers(len(by_language[label]))]
                 at = int(draw.integers(max(1, len(source) - (b - a) + 1)))
                 part = source[at : at + b - a]
                 gold[row, len(line) : len(line) + len(part)] = label
-                line += part
+                line += [listed[w] for w in part]
             lines.append(line)
         mask = np.arange(length) < np.array([len(x) for x in lines])[:, None]
         flat = [w for line in lines for w in line]
@@ -169,13 +172,13 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     return train([r[2] for r in rows], [r[0] for r in rows]) if rows else None
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text", prefix: str = "lang") -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: str = "text", prefix: str = "lang", with_runs: bool = True) -> DataFrame:
     """``docs`` with the language of each text: ``<prefix>_pred``, ``<prefix>_score`` and ``<prefix>_runs``.
 
     The field labels every word; the language with the largest posterior over
     all words is predicted, and the score is its mean. The runs are stretches
     of words of one language, in order. Null texts, texts without letters and all texts without
-    a model are ``und`` with score 0 and no runs. All rows and columns stay.
+    a model are ``und`` with score 0 and no runs; without ``with_runs`` no text has any. All rows and columns stay.
     """
 
     def labelled(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -185,7 +188,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text_col: s
             for block in text_blocks(texts) if model else ():
                 for i, posterior in label_texts(model, texts[block]):
                     mean, labels = posterior.mean(axis=0), posterior.argmax(axis=1)
-                    cuts = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(labels)]
+                    cuts = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(labels)] if with_runs else []
                     runs = [(model.languages[labels[a]], b - a) for a, b in zip(cuts, cuts[1:])]
                     best = int(mean.argmax())
                     rows[block.start + i] = (model.languages[best], min(1.0, float(mean[best])), runs)
@@ -211,7 +214,7 @@ def keep_identified(docs: DataFrame, text_col: str = "text", lang_col: str = "la
         return docs.where(F.col(text_col).rlike(r"\p{L}"))
     prefix = free_name(docs, "found")
     found = F.col(f"{prefix}_pred")
-    kept = identify_languages(docs, model, text_col, prefix).where(found != UNDETERMINED)
+    kept = identify_languages(docs, model, text_col, prefix, with_runs=False).where(found != UNDETERMINED)
     return kept.select(*(F.coalesce(lang_col, found).alias(c) if c == lang_col else F.col(c) for c in docs.columns))
 
 

@@ -13,7 +13,7 @@ def _both_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the base and of its inverse, modulo 2^64."""
     global _powers
     if len(_powers[0]) < n:
-        size = max(n, 2 * len(_powers[0]))
+        size = n + n // 4 + 1024
         steps = np.full((2, size), 1, np.uint64)
         steps[0, 1:], steps[1, 1:] = _BASE, _INVERSE
         _powers = tuple(np.multiply.accumulate(steps, axis=1))
