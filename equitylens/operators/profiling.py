@@ -104,35 +104,31 @@ def pivot_mean(df: DataFrame, row: str, col: str, value: str, values: dict[str,
     return piv.select(row, *[F.col(f"`{v}`").alias(out) for v, out in values.items()])
 
 
-def _whiskers(hist: DataFrame, quart: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Whiskers and outlier counts from quartiles and a value histogram ``(keys, x, n)``."""
+def _whiskers(values: DataFrame, quart: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Whiskers and outlier counts from quartiles and counted values ``(keys, x, n)``, in one pass.
+
+    The whiskers are the furthest values within the bounds, so what lies outside them lies outside the bounds.
+    """
     iqr = F.col("q3") - F.col("q1")
-    lo = F.col("q1") - F.lit(1.5) * iqr
-    hi = F.col("q3") + F.lit(1.5) * iqr
-    j = hist.join(quart.select(*keys, "q1", "q3"), list(keys))
-    w = j.groupBy(*keys).agg(
+    lo, hi = F.col("q1") - F.lit(1.5) * iqr, F.col("q3") + F.lit(1.5) * iqr
+    return values.join(quart.select(*keys, "q1", "q3"), list(keys)).groupBy(*keys).agg(
         F.min(F.when(F.col("x") >= lo, F.col("x"))).alias("lower_whisker"),
         F.max(F.when(F.col("x") <= hi, F.col("x"))).alias("upper_whisker"),
+        F.sum(F.when((F.col("x") < lo) | (F.col("x") > hi), F.col("n")).otherwise(0)).cast("bigint").alias("outliers"),
     )
-    out = j.join(w, list(keys)).groupBy(*keys).agg(
-        F.sum(F.when((F.col("x") < F.col("lower_whisker")) | (F.col("x") > F.col("upper_whisker")), F.col("n")).otherwise(0))
-        .cast("bigint")
-        .alias("outliers")
-    )
-    return w.join(out, list(keys))
 
 
 def box_stats(df: DataFrame, key: str, value: str, approx: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Quartiles (linear interpolation), whiskers at the furthest values within 1.5 IQR, outliers.
 
-    Rows are first reduced to a histogram ``(key, value, count)``; quartiles,
-    whiskers and outliers are all computed from it. With ``approx`` the
-    quartiles come from ``percentile_approx`` and are values of the group.
+    Rows are first reduced to a histogram ``(key, value, count)`` from which all
+    is computed. With ``approx`` the quartiles come from ``percentile_approx``, are
+    values of the group, and the rows are joined to them directly, without a shuffled histogram.
     """
     base = df.where(F.col(key).isNotNull() & F.col(value).isNotNull()).select(
         F.col(key).cast("string").alias("key_value"), F.col(value).cast("double").alias("x")
     )
-    hist = base.groupBy("key_value", "x").agg(F.count(F.lit(1)).alias("n"))
+    hist = base.withColumn("n", F.lit(1)) if approx else base.groupBy("key_value", "x").agg(F.count(F.lit(1)).alias("n"))
     if approx:
         q = base.groupBy("key_value").agg(
             F.count(F.lit(1)).alias("n"), F.percentile_approx("x", list(QUARTILES), accuracy).alias("_q")

@@ -119,8 +119,8 @@ def tenure_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def level_representation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Female share per ladder level per employer, in ladder order."""
-    return StaffAudit.load(spark, data_dir).levels().orderBy("org_id", "level_rank")
+    """Female share per ladder level per employer; ``level_rank`` carries the ladder's order."""
+    return StaffAudit.load(spark, data_dir).levels()
 
 
 def leadership_share(spark: SparkSession, data_dir: str) -> DataFrame:
