@@ -193,6 +193,7 @@ def drop_earlier_strings(docs: DataFrame, length: int = LENGTH, id_col: str = "d
     strings = texts.join(opened, "key").dropDuplicates(["key"]).select("key", "id", _strings(length)("text", "open").alias("s"))
     strings = materialize(strings.select("key", "id", "s.*"), "phrase_suffixes").select("key", "id", F.explode(F.arrays_zip("start", "string")).alias("s")).select("key", "id", "s.*")
     seen = strings.groupBy("string").agg(F.min("id").alias("min_id"), F.max("id").alias("max_id")).where("min_id < max_id").select("string", "min_id")
+    seen = materialize(seen, "repeated_suffixes")  # before the join, so that the shuffles of both never fill the disks together
     found = strings.join(seen, "string").where("id > min_id").groupBy("key").agg(F.collect_set("start").alias("starts"))
 
     cuts = materialize(judged.select("key", "covered").join(found, "key", "full"), "covered_bytes")
