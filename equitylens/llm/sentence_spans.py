@@ -15,6 +15,8 @@ from .rolling import chosen, prefix_sums, slice_hashes
 
 #: A run holds so many sentences.
 SENTENCES = 3
+#: A run holds at least this many words, so that a phrase or a short sentence in common is no passage.
+WORDS = 20
 #: A sentence holds at most this many words; longer ones are cut.
 LONGEST = 10
 _SPACES = np.array([9, 10, 11, 12, 13, 32], np.uint32)
@@ -22,13 +24,14 @@ _STOPS = np.array([ord(x) for x in ".!?…。！？"], np.uint32)
 
 
 def sentence_runs(text: str, sentences: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first and past-the-last character of the run that starts at each sentence.
+    """Hash, first and past-the-last character of the shortest runs that start or end at each sentence.
 
+    A run holds ``sentences`` sentences, and more where these have under twenty words.
     Sentences end at full stops, exclamation and question marks and line ends.
     Very short ones are joined to a neighbour and those of over ten words are
     cut, at words that only the ten words around them decide on. So a passage
     that stands in the middle of another sentence falls into the same parts,
-    and three of them fit into any passage of over fifty words. White space counts as one blank.
+    and a run of them fits into any passage of over fifty words. White space counts as one blank.
     """
     none = np.zeros(0, np.int64)
     chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
@@ -49,10 +52,23 @@ def sentence_runs(text: str, sentences: int) -> tuple[np.ndarray, np.ndarray, np
     last = chosen(np.where(stops, worth, worth | np.uint64(1 << 63)), LONGEST)
     last[-1] = True
     cuts = np.append(0, np.flatnonzero(last) + 1)  # words before each sentence
-    first, final = cuts[:-sentences], cuts[sentences:] - 1
+    first, final = _shortest_runs(cuts, sentences)
     return slice_hashes(sums, starts[first], ends[final]), kept[starts[first]], past[final]
 
 
+def _shortest_runs(cuts: np.ndarray, sentences: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last word of the shortest runs from each cut on and up to each cut, in text order.
+
+    Both kinds are needed to cover a repeated passage from its first to its last cut.
+    """
+    at = np.arange(len(cuts))
+    to = np.maximum(at + sentences, np.searchsorted(cuts, cuts + WORDS))
+    since = np.minimum(at - sentences, np.searchsorted(cuts, cuts - WORDS, "right") - 1)
+    pairs = np.concatenate([(at * len(cuts) + to)[to < len(cuts)], (since * len(cuts) + at)[since >= 0]])
+    first, final = np.divmod(np.unique(pairs), len(cuts))
+    return cuts[first], cuts[final] - 1
+
+
 def _repeats(hashes: np.ndarray) -> np.ndarray:
     """Which runs repeat an earlier one of the same text."""
     again = np.ones(len(hashes), bool)

@@ -44,6 +44,24 @@ def test_a_passage_within_other_texts_goes_from_all_but_the_first(spark):
             assert len(words & own) < 35 and set(text.split()) - own <= words
 
 
+def test_short_sentences_in_common_stay(spark):
+    draw = random.Random(6)
+    shared = [made_up_text(draw, 12) for _ in range(100)]
+    rows = [(i, " ".join(f"{made_up_text(draw, 15)} {x}" for x in shared), i, "x", 1) for i in range(20)]
+    out = sentence_spans.drop_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in out} == {i: text for i, text, *_ in rows}
+
+
+def test_a_passage_at_the_end_goes_to_its_last_word(spark):
+    draw = random.Random(8)
+    rows = []
+    for i in range(0, 80, 2):
+        passage = made_up_text(draw, 60)
+        rows += [(i + k, f"{made_up_text(draw, 30)} {passage}", i, "x", k) for k in range(2)]
+    out = {r.doc_id: r.text for r in sentence_spans.drop_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(text.split()[-1] not in out[i] for i, text, _, _, k in rows if k)
+
+
 def test_odd_rows(spark):
     draw = random.Random(4)
     text, other = made_up_text(draw, 80), made_up_text(draw, 50)
