@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -20,10 +21,14 @@ MANY_PAGES = 10
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
 #: Never part of the text, wherever they stand.
-NO_TEXT = frozenset("script style noscript template head title svg math iframe object canvas audio video nav footer aside form button select textarea input dialog menu".split())
+NO_TEXT = frozenset("script style title".split())
+#: No article, unless they hold one or most of the text.
+ASIDES = frozenset("noscript template head svg math iframe object canvas audio video nav footer aside form button select textarea input dialog menu".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog menu form".split())
 #: Words in a class or id that name what isn't the article.
 FURNITURE = frozenset("ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr notice notices popup modal overlay newsletter subscribe signup sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead topbar toolbar share sharing social related recommended comment comments disqus respond replies".split())
+#: Those of them whose own articles are answers or teasers.
+ANSWERS = frozenset("related recommended comment comments disqus respond replies".split())
 #: An open element of the first kind ends where one of the second begins.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 SCOPES = frozenset("table ul ol dl div article main section td th select body".split())
@@ -38,13 +43,16 @@ class _Element:
     content: list[str] = field(default_factory=list)
     article: bool = False
     inside: bool = False
+    furniture: bool = False
+    answers: bool = False
 
 
 class _Page(HTMLParser):
     """Blocks of text, and the hash and range of blocks of every subtree.
 
     ``subtrees`` holds (hash, first block, past the last block) of the closed
-    elements that neither hold an article nor are paragraphs or headings in one.
+    elements that neither hold an article nor are paragraphs or headings in one,
+    and of furniture around lesser articles.
     """
 
     def __init__(self, html: str):
@@ -53,11 +61,34 @@ class _Page(HTMLParser):
         self.subtrees: list[tuple[int, int, int]] = []
         self._open = [_Element("", False, 0)]
         self._text: list[str] = []
+        self._furniture: list[tuple[_Element, int, int]] = []
+        self._articles: list[tuple[str, int, int]] = []
         self.feed(html)
         self.close()
         while len(self._open) > 1:
             self._end()
         self._break()
+        self._drop_furniture()
+
+    def _drop_furniture(self) -> None:
+        """Drop what its tag, role, class or id names as furniture, but nothing that holds an article or most of the text.
+
+        Comments and related pages come as articles too: such lists go unless the page's main or longest article is in them.
+        """
+        sums = [0, *accumulate(0 if dropped else len(text) for text, dropped in self.blocks)]
+        size = lambda a, b: sums[b] - sums[a]
+        _, a, b = max(self._articles, key=lambda x: (x[0] == "main" and size(*x[1:]) > 0, size(*x[1:])), default=("", -1, -1))
+        gone = [0] * (len(self.blocks) + 1)
+        for element, digest, past in self._furniture:
+            first = element.first
+            if 2 * size(first, past) > sums[-1]:
+                continue
+            if element.article and (not element.answers or first <= a and b <= past):
+                self.subtrees.append((digest, first, past))
+                continue
+            gone[first] += 1
+            gone[past] -= 1
+        self.blocks = [(text, dropped or n > 0) for (text, dropped), n in zip(self.blocks, accumulate(gone))]
 
     def _break(self) -> None:
         text = " ".join("".join(self._text).split())
@@ -74,6 +105,10 @@ class _Page(HTMLParser):
         digest = xxhash.xxh64_intdigest("\0".join([top.tag, *top.content]).encode("utf-8", "surrogatepass"))
         parent.content.append(f"{digest:x}")
         parent.article |= top.article
+        if top.furniture:
+            self._furniture.append((top, digest - (1 << 63), len(self.blocks)))
+        if top.article and top.tag in ("article", "main"):
+            self._articles.append((top.tag, top.first, len(self.blocks)))
         if top.tag not in INLINE and not top.article and not (top.inside and re.fullmatch(r"p|h\d|li|pre|blockquote", top.tag)):
             self.subtrees.append((digest - (1 << 63), top.first, len(self.blocks)))
 
@@ -100,12 +135,13 @@ class _Page(HTMLParser):
             self._break()
         given = {k: v or "" for k, v in attrs}
         named = {x.lower() for x in _NAME_PARTS.findall(given.get("class", "") + " " + given.get("id", ""))}
-        article = tag in ("article", "main") and not named & FURNITURE
+        article = tag in ("article", "main") and not (named & FURNITURE and any(x.tag == "article" for x in self._open))
         inside = self._open[-1].inside or self._open[-1].article
         site_header = tag == "header" and not inside
-        furniture = tag not in ("html", "body") and not article and (bool(named & FURNITURE) or given.get("role", "").lower() in ROLES)
-        dropped = self._open[-1].dropped or tag in NO_TEXT or site_header or furniture or "hidden" in given
-        self._open.append(_Element(tag, dropped, len(self.blocks), article=article, inside=inside))
+        named_so = bool(named & FURNITURE) or given.get("role", "").lower() in ROLES
+        furniture = tag not in ("html", "body") and not article and (named_so or tag in ASIDES or site_header or "hidden" in given)
+        dropped = self._open[-1].dropped or tag in NO_TEXT
+        self._open.append(_Element(tag, dropped, len(self.blocks), article=article, inside=inside, furniture=furniture, answers=bool(named & ANSWERS)))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -158,7 +194,8 @@ def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html", t
 
     Subtrees that stand on ``many`` pages of a host beside different articles
     are deleted, as are elements that by their tag, role, class or id are menus, headers,
-    footers, sidebars, notices, adverts, forms, comments or code. Character
+    footers, sidebars, notices, adverts, forms, comments or code, unless
+    they hold an article or most of the page's text. Character
     references are decoded, white space within a block becomes one blank, and
     blocks are joined by line ends in page order.
 

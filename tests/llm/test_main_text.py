@@ -23,6 +23,15 @@ def test_what_is_no_article_goes():
         assert text_of(f"<body>{part}<article><header>Title</header><p>Text.</p>{part}</article>{part}</body>") == "Title\nText."
 
 
+def test_furniture_around_the_article_stays():
+    article = "<article><h1>Title</h1><p>Some text.</p></article>"
+    for start, end in [('<div class="layout has-sidebar">', "</div>"), ("<form>", "</form>"), ('<div id="comments-open">', "</div>"), ("<head><title>t</title>", ""), ('<div role="form">', "</div>")]:
+        assert text_of(f"{start}<nav>a</nav>{article}<footer>b</footer>{end}") == "Title\nSome text."
+        assert text_of(f"{start}<nav>a</nav><div><p>Some longer text.</p></div>{end}<p>c</p>") == "Some longer text.\nc"
+    assert text_of('<main><article class="post has-sidebar">One</article><article class="post has-sidebar">Two and more</article></main>') == "One\nTwo and more"
+    assert text_of(f'<div class="has-sidebar"><article>One</article></div>{article}') == "One\nTitle\nSome text."
+
+
 def test_headers_belong_to_the_site_or_the_article():
     assert text_of("<header><h1>Site</h1></header><article><header>Title</header>x</article>") == "Title\nx"
 
