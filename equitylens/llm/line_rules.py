@@ -58,20 +58,21 @@ def _measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Dat
 def _repeated_lines(rows: DataFrame, max_documents: int, max_share: float) -> DataFrame:
     """(row, line, words) of every line that its host repeats across documents of their own.
 
-    Equal texts count once. A first count finds the lines above the limits. A
-    second one counts only documents that mostly consist of other lines, so the
-    lines of an article with many near copies aren't taken for those of a site.
+    Equal texts count once. Only documents that mostly consist of lines of their
+    own are counted, for a line as for its host's size, so the lines of an article
+    with many near copies aren't taken for those of a site and don't hide them either.
     """
     text = F.xxhash64(F.col("lines.line"), "n_words", "word_chars").alias("text")
-    lines = rows.select("row", "host", "n_words", text, F.explode("lines").alias("x")).select("row", "host", "n_words", "text", "x.line", "x.words")
-    hosts = rows.select("host", text).distinct().groupBy("host").agg(F.count("*").alias("size"))
-    hosts = hosts.select(F.col("host").alias("of"), F.greatest(F.lit(float(max_documents)), F.lit(max_share) * F.col("size")).alias("limit"))
-    counted = lines.groupBy("host", "line").agg(F.countDistinct("text").alias("n")).where(F.col("n") > max_documents)
-    above = counted.join(hosts, F.col("host").eqNullSafe(F.col("of"))).where("n > limit").select("line", "limit")
-    found = materialize(lines.drop("host").join(above, "line"), "line_rule_frequent")
+    texts = rows.select("row", "host", "n_words", text)
+    lines = rows.select("row", text, F.explode("lines").alias("x")).select("row", "text", "x.line", "x.words")
+    frequent = lines.groupBy("line").agg(F.countDistinct("text").alias("n")).where(F.col("n") > max_documents).select("line")
+    found = materialize(lines.join(frequent, "line"), "line_rule_frequent")
     shared = found.groupBy("row").agg(F.sum("words").alias("shared"))
-    own = found.join(shared, "row").where("2 * shared <= n_words")
-    sure = own.groupBy("line").agg(F.countDistinct("text").alias("n"), F.first("limit").alias("limit")).where("n > limit").select("line")
+    own = texts.join(shared, "row", "left").where("shared IS NULL OR 2 * shared <= n_words")
+    hosts = own.select("host", "text").distinct().groupBy("host").agg(F.count("*").alias("size"))
+    hosts = hosts.select(F.col("host").alias("of"), F.greatest(F.lit(float(max_documents)), F.lit(max_share) * F.col("size")).alias("limit"))
+    counted = found.join(own.where("shared IS NOT NULL").select("row", "host"), "row").groupBy("host", "line").agg(F.countDistinct("text").alias("n"))
+    sure = counted.join(hosts, F.col("host").eqNullSafe(F.col("of"))).where("n > limit").select("line")
     return found.join(sure, "line").select("row", "line", "words")
 
 

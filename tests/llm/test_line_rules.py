@@ -65,6 +65,17 @@ def test_kept_rows_lose_the_lines_of_the_site(spark):
     assert texts[299] == next(t for i, t, *_ in rows if i == 299)
 
 
+def test_near_copies_do_not_hide_the_lines_of_a_site(spark):
+    """Pages made up for the test: 600 near copies of one article, and a footer on 45 of 400 others."""
+    draw = random.Random(7)
+    line = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    article, footer = line(40), line(12)
+    rows = [(i, f"{article}\n{line(3)}", "a", None, i, 1) for i in range(600)]
+    rows += [(1000 + i, f"{line(30)}\n{footer}" if i < 45 else line(30), "a", None, i, 1) for i in range(400)]
+    out = {r.doc_id: r.n_removed_words for r in line_rules.line_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert out == {i: 12 if 1000 <= i < 1045 else 0 for i in out} and len(out) == 1000
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert line_rules.line_rules(empty).collect() == []
