@@ -22,10 +22,12 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br".split())
 #: Never part of the text, wherever they stand.
 NO_TEXT = frozenset("script style title".split())
-#: No article, unless they hold one or most of the text.
+#: No article, unless they hold one.
 ASIDES = frozenset("noscript template head svg math iframe object canvas audio video nav footer aside form button select textarea input dialog menu".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog menu form".split())
-#: Words in a class or id that name what isn't the article.
+#: These may also stand around a whole page.
+WRAPPERS = frozenset("head form".split())
+#: Names in a class or id of what isn't the article. A name that only contains such a word may be that of a wrapper, as in has-sidebar.
 FURNITURE = frozenset("ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr notice notices popup modal overlay newsletter subscribe signup sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead topbar toolbar share sharing social related recommended comment comments disqus respond replies".split())
 #: Those of them whose own articles are answers or teasers.
 ANSWERS = frozenset("related recommended comment comments disqus respond replies".split())
@@ -45,6 +47,11 @@ class _Element:
     inside: bool = False
     furniture: bool = False
     answers: bool = False
+    wrapper: bool = False
+    shape: list[str] = field(default_factory=list)
+    chars: int = 0
+    links: int = 0
+    linked: bool = False
 
 
 class _Page(HTMLParser):
@@ -52,7 +59,8 @@ class _Page(HTMLParser):
 
     ``subtrees`` holds (hash, first block, past the last block) of the closed
     elements that neither hold an article nor are paragraphs or headings in one,
-    and of furniture around lesser articles.
+    and of furniture around lesser articles. Elements outside articles that mostly consist of links have a second
+    entry, whose hash covers tags and names alone: a menu stays the same however its links change.
     """
 
     def __init__(self, html: str):
@@ -61,6 +69,8 @@ class _Page(HTMLParser):
         self.subtrees: list[tuple[int, int, int]] = []
         self._open = [_Element("", False, 0)]
         self._text: list[str] = []
+        self._plain: list[int] = []
+        self._linked = 0
         self._furniture: list[tuple[_Element, int, int]] = []
         self._articles: list[tuple[str, int, int]] = []
         self.feed(html)
@@ -71,30 +81,33 @@ class _Page(HTMLParser):
         self._drop_furniture()
 
     def _drop_furniture(self) -> None:
-        """Drop what its tag, role, class or id names as furniture, but nothing that holds an article or most of the text.
+        """Drop what its tag, role, class or id names as furniture, the innermost first and however long it is.
 
-        Comments and related pages come as articles too: such lists go unless the page's main or longest article is in them.
+        Two kinds stay: what holds the page's article, and on a page without one, a
+        possible wrapper that holds most of the text that is left, links not counted.
         """
-        sums = [0, *accumulate(0 if dropped else len(text) for text, dropped in self.blocks)]
+        sums = [0, *accumulate(self._plain)]
         size = lambda a, b: sums[b] - sums[a]
         _, a, b = max(self._articles, key=lambda x: (x[0] == "main" and size(*x[1:]) > 0, size(*x[1:])), default=("", -1, -1))
-        gone = [0] * (len(self.blocks) + 1)
+        left, gone = [0 if dropped else n for (_, dropped), n in zip(self.blocks, self._plain)], [0] * (len(self.blocks) + 1)
         for element, digest, past in self._furniture:
             first = element.first
-            if 2 * size(first, past) > sums[-1]:
-                continue
             if element.article and (not element.answers or first <= a and b <= past):
                 self.subtrees.append((digest, first, past))
                 continue
+            if element.wrapper and a < 0 and 2 * sum(left[first:past]) > sum(left):
+                continue
+            left[first:past] = [0] * (past - first)
             gone[first] += 1
             gone[past] -= 1
         self.blocks = [(text, dropped or n > 0) for (text, dropped), n in zip(self.blocks, accumulate(gone))]
 
     def _break(self) -> None:
         text = " ".join("".join(self._text).split())
-        self._text = []
         if text:
             self.blocks.append((text, self._open[-1].dropped))
+            self._plain.append(max(0, len(text) - self._linked))
+        self._text, self._linked = [], 0
 
     def _end(self) -> None:
         top = self._open[-1]
@@ -105,12 +118,19 @@ class _Page(HTMLParser):
         digest = xxhash.xxh64_intdigest("\0".join([top.tag, *top.content]).encode("utf-8", "surrogatepass"))
         parent.content.append(f"{digest:x}")
         parent.article |= top.article
+        shape = top.tag if top.tag in INLINE else f"{xxhash.xxh64_intdigest(' '.join(top.shape).encode('utf-8', 'surrogatepass')):x}"
+        if shape not in parent.shape[-3:]:
+            parent.shape.append(shape)
+        parent.chars += top.chars
+        parent.links += top.chars if top.tag == "a" else top.links
         if top.furniture:
             self._furniture.append((top, digest - (1 << 63), len(self.blocks)))
         if top.article and top.tag in ("article", "main"):
             self._articles.append((top.tag, top.first, len(self.blocks)))
         if top.tag not in INLINE and not top.article and not (top.inside and re.fullmatch(r"p|h\d|li|pre|blockquote", top.tag)):
             self.subtrees.append((digest - (1 << 63), top.first, len(self.blocks)))
+            if 2 * top.links > top.chars and not top.inside:
+                self.subtrees.append((xxhash.xxh64_intdigest(f"links {shape}") - (1 << 63), top.first, len(self.blocks)))
 
     def _ended_by(self, tag: str) -> int:
         """The place of the innermost open element that the start of ``tag`` ends, or 0."""
@@ -133,15 +153,24 @@ class _Page(HTMLParser):
                 while len(self._open) > at:
                     self._end()
             self._break()
+        outer = self._open[-1]
+        if tag in INLINE and not attrs:
+            self._open.append(_Element(tag, outer.dropped, len(self.blocks), inside=outer.inside or outer.article, linked=outer.linked or tag == "a"))
+            return
         given = {k: v or "" for k, v in attrs}
-        named = {x.lower() for x in _NAME_PARTS.findall(given.get("class", "") + " " + given.get("id", ""))}
-        article = tag in ("article", "main") and not (named & FURNITURE and any(x.tag == "article" for x in self._open))
-        inside = self._open[-1].inside or self._open[-1].article
-        site_header = tag == "header" and not inside
-        named_so = bool(named & FURNITURE) or given.get("role", "").lower() in ROLES
-        furniture = tag not in ("html", "body") and not article and (named_so or tag in ASIDES or site_header or "hidden" in given)
-        dropped = self._open[-1].dropped or tag in NO_TEXT
-        self._open.append(_Element(tag, dropped, len(self.blocks), article=article, inside=inside, furniture=furniture, answers=bool(named & ANSWERS)))
+        names = (given.get("class", "") + " " + given.get("id", "")).split()
+        parts = {x.lower() for name in names for x in _NAME_PARTS.findall(name)}
+        exact = {name.lower() for name in names} & FURNITURE
+        lesser = parts & FURNITURE and any(x.tag == "article" for x in self._open)
+        article = tag in ("article", "main") and not lesser and not any(x.answers and not x.wrapper for x in self._open)
+        inside = outer.inside or outer.article
+        role = given.get("role", "").lower()
+        sure = bool(exact) or role in ROLES - WRAPPERS or tag in ASIDES - WRAPPERS or (tag == "header" and not inside) or "hidden" in given
+        furniture = tag not in ("html", "body") and not article and (sure or bool(parts & FURNITURE) or role in WRAPPERS or tag in WRAPPERS)
+        element = _Element(tag, outer.dropped or tag in NO_TEXT, len(self.blocks), article=article, inside=inside, furniture=furniture, wrapper=not sure, linked=outer.linked or tag == "a")
+        element.answers = furniture and bool(parts & ANSWERS)
+        element.shape = [tag, *sorted(names)]
+        self._open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -159,6 +188,10 @@ class _Page(HTMLParser):
         if self._open[-1].tag not in ("script", "style"):
             self._text.append(data)
             self._open[-1].content.append(data)
+            shown = len(data.strip())
+            self._open[-1].chars += shown
+            if self._open[-1].linked:
+                self._linked += shown
 
     def article(self) -> str:
         return "\n".join(text for text, dropped in self.blocks if not dropped)
@@ -193,9 +226,9 @@ def main_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html", t
     """``pages`` with the main text of each page in ``text_col``, which replaces a column of that name.
 
     Subtrees that stand on ``many`` pages of a host beside different articles
-    are deleted, as are elements that by their tag, role, class or id are menus, headers,
-    footers, sidebars, notices, adverts, forms, comments or code, unless
-    they hold an article or most of the page's text. Character
+    are deleted, as are menus that recur there with other links. So are elements that by their tag, role, class or id are menus, headers,
+    footers, sidebars, notices, adverts, forms, comments or code, however long, unless
+    they hold the article, or might be wrapped around a page without one. Character
     references are decoded, white space within a block becomes one blank, and
     blocks are joined by line ends in page order.
 

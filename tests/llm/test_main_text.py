@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 from equitylens.llm import main_text
 
 SCHEMA = "page_id long, url string, html string, `Text` string, template int"
@@ -32,13 +34,41 @@ def test_furniture_around_the_article_stays():
     assert text_of(f'<div class="has-sidebar"><article>One</article></div>{article}') == "One\nTitle\nSome text."
 
 
+def test_long_furniture_beside_a_short_article_goes():
+    assert text_of("<nav><a>Home page</a> <a>All our products</a> <a>Contact and imprint</a></nav><article><p>Short note.</p></article>") == "Short note."
+    assert text_of("<article>Short note.</article><footer>Copyright of the company and all its authors</footer>") == "Short note."
+    assert text_of('<p>Short note.</p><div class="comments"><article><p>I do not agree with this at all.</p></article></div>') == "Short note."
+    assert text_of('<main>Short note.</main><section class="user-comments"><p>I do not agree with this at all.</p></section>') == "Short note."
+    assert text_of('<div class="has-sidebar"><div class="sidebar">A long list of things to buy</div><p>Short note.</p></div>') == "Short note."
+
+
+def test_made_up_pages_give_what_they_were_built_from():
+    """Pages built at random from an article, furniture of any length and wrappers: only the article's blocks come back."""
+    draw = random.Random(4)
+    words = lambda most: " ".join(draw.choices(["one", "two", "three", "four &amp; five"], k=draw.randrange(1, most)))
+    outside = [("<nav>", "</nav>"), ("<footer>", "</footer>"), ('<div class="ad">', "</div>"), ('<ul id="menu">', "</ul>"), ("<script>", "</script>"), ('<section class="comments"><article>', "</article></section>"), ('<div role="search">', "</div>"), ("<aside>", "</aside>")]
+    wrappers = [("", ""), ("<form>", "</form>"), ('<div class="layout has-sidebar">', "</div>"), ("<div><div>", "</div></div>"), ('<div id="comments-open">', "</div>")]
+
+    def furniture() -> str:
+        return "".join(a + words(60) + b for a, b in draw.choices(outside, k=draw.randrange(4)))
+
+    for _ in range(300):
+        blocks = [words(20) for _ in range(draw.randrange(1, 6))]
+        kind = draw.choice(["article", "main"])
+        inner = "".join(furniture() * draw.randrange(2) + f"<p>{b}</p>\n" for b in blocks)
+        a, b = draw.choice(wrappers)
+        page = f"<html><body>{furniture()}{a}{furniture()}<{kind}>{inner}</{kind}>{furniture()}{b}{furniture()}</body></html>"
+        assert text_of(page) == "\n".join(blocks).replace("&amp;", "&"), page
+
+
 def test_headers_belong_to_the_site_or_the_article():
     assert text_of("<header><h1>Site</h1></header><article><header>Title</header>x</article>") == "Title\nx"
 
 
 def test_templates_of_a_host(spark):
     """Pages made up for the test: their furniture has no telling names."""
-    page = lambda i, text: f'<html><body><div class="x"><p>Our shop</p><div>Buy {i % 2}</div></div><div><p>{text}</p><p>Same remark</p></div><div>Call us</div></body></html>'
+    menu = lambda i: f'<div class="y"><a href="/{i}">Item {i * 7}</a> <a>Another {i * i}</a></div>' if i < 100 else ""
+    page = lambda i, text: f'<html><body>{menu(int(text.split()[-1]) if text.split()[-1].isdigit() else 100)}<div class="x"><p>Our shop</p><div>Buy {i % 2}</div></div><div><p>{text}</p><p>Same remark</p></div><div>Call us</div></body></html>'
     rows = [(i, f"https://a.example/{i}", page(i, f"Text {i}"), "old", 1) for i in range(30)]
     rows += [(100 + i, f"https://b.example/{i}", page(0, "One text"), "old", 1) for i in range(30)]
     rows += [(200, None, None, None, None), (201, "no url", "", "old", 1), (202, "https://c.example", "<p>" + "long " * 100000, "old", 1), (203, "https://c.example", "<div>" * 3000 + "deep", "old", 1), (None, "https://a.example/x", page(0, "Text x"), "old", 1)]
@@ -49,4 +79,6 @@ def test_templates_of_a_host(spark):
     assert all(texts[i] == f"Text {i}" for i in range(30)) and texts[None] == "Text x"
     assert all(texts[100 + i] == "Our shop\nBuy 0\nOne text\nSame remark\nCall us" for i in range(30))
     assert texts[200] == texts[201] == "" and texts[202] == ("long " * 100000).strip() and texts[203] == "deep"
+    repeated = main_text.main_texts(spark.createDataFrame(rows + rows, SCHEMA)).collect()
+    assert sorted((r.page_id or -1, r.text) for r in repeated) == sorted((i or -1, t) for i, t in texts.items() for _ in range(2))
     assert main_text.main_texts(spark.createDataFrame([], SCHEMA)).collect() == []
