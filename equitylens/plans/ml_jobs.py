@@ -1,7 +1,7 @@
 """Model jobs: attrition and promotion forests, Shapley explanations, regional clusters.
 
-Fitted models are saved below the shared folder, keyed by their input, so a
-scoring job reuses the model its training job saved.
+Fitted models are saved below the shared folder for each version of their
+input, so a scoring job reuses the model its training job saved, and a new extract gets a new one.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from ..operators import cleaning as cl
 from ..operators import ml
 from ..operators import profiling as pf
 from ..operators import scores as sc
-from ..storage import input_tag, materialize, output_path, path_exists
+from ..sources.tables import HR_RECORDS, PROMOTION_REVIEWS, table_path
+from ..storage import input_tag, input_version, materialize, output_path, path_exists
 from .hr_analytics import eligible_reviews, reviews_with_tenure
 from .hr_jobs import HR_CTE, hr_snapshot
 
@@ -47,7 +48,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_path(spark: SparkSession, name: str, data_dir: str) -> str:
-    return output_path(spark, "models", name, input_tag(data_dir))
+    read = (HR_RECORDS,) if name == "attrition" else (HR_RECORDS, PROMOTION_REVIEWS)
+    return output_path(spark, "models", name, input_tag(*(input_version(spark, table_path(data_dir, t)) for t in read)))
 
 
 def train_attrition(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
@@ -76,10 +78,15 @@ def attrition_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.classification_report(scored.select(F.col("target").alias("label"), "prediction"))
 
 
+def saved_attrition(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The attrition forest fitted on this version of the extract, fitted now if there is none yet."""
+    path = _model_path(spark, "attrition", data_dir)
+    return PipelineModel.load(path) if path_exists(spark, f"{path}/metadata/_SUCCESS") else train_attrition(spark, data_dir)[0]
+
+
 def score_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current employee with complete features scored as likely to leave or stay."""
-    path = _model_path(spark, "attrition", data_dir)
-    model = PipelineModel.load(path) if path_exists(spark, path) else train_attrition(spark, data_dir)[0]
+    model = saved_attrition(spark, data_dir)
     hr = ml.usable(hr_snapshot(spark, data_dir), ml.ATTRITION_FEATURES)
     scored = ml.positive_probability(model.transform(hr), "p_leave")
     return scored.select(
@@ -87,6 +94,37 @@ def score_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def explain_attrition(hr: DataFrame, model: PipelineModel) -> DataFrame:
+    """Shapley values of the attrition forest for every row of ``hr``, against all of them.
+
+    Numbers between the same thresholds of the forest are alike to it, as are categories it never saw. What is explained are the
+    combinations of these, which are few; employees then look theirs up.
+    """
+    *encoders, assembler, forest = model.stages
+    inputs = assembler.getInputCols()
+    points = ml.split_points(forest)
+    rows = PipelineModel(stages=encoders).transform(hr)
+    alike = {f"_x{i}": F.col(c) if c.startswith("_") else ml.same_side(c, points.get(i, [])) for i, c in enumerate(inputs)}
+    rows = rows.select("employee_id", *(x.cast("double").alias(name) for name, x in alike.items()))
+
+    def predict(grid: DataFrame) -> DataFrame:
+        named = grid.select("*", *(F.col(x).alias(c) for x, c in zip(alike, inputs)))
+        return ml.positive_probability(forest.transform(assembler.transform(named)), "prediction_").drop("prediction").withColumnRenamed("prediction_", "prediction")
+
+    values = materialize(ml.shapley_values(rows, list(alike), predict), "attrition_shapley")
+    names = dict(zip(("phi_tenure", "phi_rating", "phi_department", "phi_salary"), alike))
+    return rows.join(values, list(alike)).select("employee_id", F.col("prediction").alias("p_leave"), "base", *(F.col(f"phi_{x}").alias(phi) for phi, x in names.items()))
+
+
+def attrition_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's risk of leaving, split into what tenure, rating, department and salary add to the mean, and the main driver."""
+    hr = ml.usable(hr_snapshot(spark, data_dir), ml.ATTRITION_FEATURES)
+    explained = explain_attrition(hr, saved_attrition(spark, data_dir))
+    # The greatest value wins, and among equal ones the first name.
+    ranked = F.array_sort(F.array(*(F.struct((-F.col(f"phi_{name}")).alias("less"), F.lit(name).alias("name")) for name in ("tenure", "rating", "department", "salary"))))
+    return explained.withColumn("driver", ranked[0]["name"])
+
+
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counted(reviews_with_tenure(spark, data_dir))
 
