@@ -9,9 +9,13 @@ and streamed without calling the model again.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import time
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +28,12 @@ from ..config import (
     TRIAGE_SENTIMENT,
     TRIAGE_SUMMARY,
 )
+from ..functions import shared_files
 from ..functions.expressions import ws_strip
+from ..storage import materialize
+
+#: Stands between a question and the replies to its parts.
+COMBINE = "\n\nThe material was too long for one request. Combine these answers to its parts into one:\n\n"
 
 Backend = Callable[[str], str]
 
@@ -187,47 +196,127 @@ def feedback_results(hr: DataFrame, replies: DataFrame, with_parsed: bool = Fals
 def llm_map(
     df: DataFrame,
     prompt_col: str,
-    backend: Backend,
+    backend: Callable[..., str],
     rate_per_second: float | None = None,
     partitions: int | None = None,
+    log: str | None = None,
+    with_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Call ``backend`` once per distinct prompt; add ``reply`` and ``error`` per prompt.
 
     Distinct prompts are spread over ``partitions`` tasks, each pacing its own
     calls so the job as a whole stays near ``rate_per_second``. A failing call
-    sets ``error`` and leaves ``reply`` NULL; the job goes on. Task retries call
-    the model again, so callers should store the result before using it.
+    sets ``error`` and leaves ``reply`` NULL; the job goes on. The values of ``with_cols`` go to
+    the backend after the prompt and are part of the result.
+
+    ``log`` names a folder of shared storage that belongs to one model. Each reply is stored there as soon as it
+    is given, and looked up before a call, so neither a retried task nor a restarted or later job sends an answered
+    prompt again. Failed calls are not stored. Without a log, a retried task calls the model again.
     """
-    prompts = df.select(prompt_col).where(F.col(prompt_col).isNotNull()).distinct()
+    keys = [prompt_col, *with_cols]
+    prompts = df.select(*keys).where(F.col(prompt_col).isNotNull()).distinct()
     if partitions:
         prompts = prompts.repartition(partitions, prompt_col)
     per_task = None
     if rate_per_second:
         per_task = rate_per_second / max(1, partitions or prompts.rdd.getNumPartitions())
+    cloudpickle.register_pickle_by_value(shared_files)
+    file_system, read_file, write_file = shared_files.file_system, shared_files.read_file, shared_files.write_file
 
     def call(batches: Iterator) -> Iterator:
         import pandas as pd
 
+        files, folder = file_system(log) if log else (None, None)
+
+        def answer(values: list) -> str:
+            """The stored reply, or a new one, which is stored before it is used."""
+            if files is None:
+                return str(backend(*values))
+            name = hashlib.sha256(json.dumps(values, default=str).encode()).hexdigest()
+            path = f"{folder}/{name[:3]}/{name}.json"
+            stored = read_file(files, path)
+            if stored is not None:
+                return json.loads(stored)["reply"]
+            started = time.monotonic()
+            reply = str(backend(*values))
+            write_file(files, path, json.dumps({"prompt": values, "reply": reply}, default=str).encode())
+            pause(started)
+            return reply
+
+        def pause(started: float) -> None:
+            if per_task:
+                time.sleep(max(0.0, 1.0 / per_task - (time.monotonic() - started)))
+
         for pdf in batches:
             replies, errors = [], []
-            for prompt in pdf[prompt_col]:
+            for values in pdf[keys].itertuples(index=False, name=None):
                 started = time.monotonic()
                 try:
-                    replies.append(str(backend(prompt)))
+                    replies.append(answer([x.item() if hasattr(x, "item") else x for x in values]))
                     errors.append(None)
+                    if files is None:
+                        pause(started)
                 except Exception as exc:  # a failed call is data, not a failed job
                     replies.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}")
-                if per_task:
-                    wait = 1.0 / per_task - (time.monotonic() - started)
-                    if wait > 0:
-                        time.sleep(wait)
-            yield pd.DataFrame({prompt_col: pdf[prompt_col], "reply": replies, "error": errors})
+                    pause(started)
+            yield pdf[keys].assign(reply=replies, error=errors)
 
-    schema = f"`{prompt_col}` string, reply string, error string"
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in prompts.schema) + ", reply string, error string"
     return prompts.mapInPandas(call, schema)
 
 
+def in_bodies(texts: DataFrame, by: Sequence[str], order: str, text: str, limit: int) -> DataFrame:
+    """The texts of each scope in order, one per line, in as few bodies of at most ``limit`` characters as halves allow.
+
+    Returns (by, part, body) with parts numbered in order. Texts longer than half a body are cut, never dropped. Each text's place
+    is the length of what stands before it in its scope. Texts are sorted in ranges and the
+    ranges' lengths added up, so a scope of any size is spread over tasks.
+    """
+    half = limit // 2
+    pieces = F.ceil(F.greatest(F.char_length(text), F.lit(1)) / (half - 1)).cast("int")
+    cut = texts.select(*by, F.col(order).alias("_o"), F.col(text).alias("_t"), F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_i"))
+    cut = cut.withColumn("_t", F.substring("_t", F.col("_i") * (half - 1) + 1, F.lit(half - 1))).withColumn("_size", F.char_length("_t") + 1)
+    # The number tells equal keys apart, so that every text has a place of its own.
+    cut = cut.withColumn("_id", F.monotonically_increasing_id())
+    line = ["_o", "_i", "_id"]
+    stored = materialize(cut.repartitionByRange(*by, *line).withColumn("_range", F.spark_partition_id()), "ordered_texts")
+    earlier = lambda *scope: Window.partitionBy(*by, *scope).rowsBetween(Window.unboundedPreceding, -1)
+    held = stored.groupBy(*by, "_range").agg(F.sum("_size").alias("_held"))
+    offsets = held.select(*by, "_range", F.coalesce(F.sum("_held").over(earlier().orderBy("_range")), F.lit(0)).alias("_offset"))
+    at = F.col("_offset") + F.coalesce(F.sum("_size").over(earlier("_range").orderBy(*line)), F.lit(0))
+    placed = stored.join(offsets, [*by, "_range"]).withColumn("part", F.floor(at / half))
+    return placed.groupBy(*by, "part").agg(ordered_join(F.col("_t"), F.struct(*line), "\n").alias("body"))
+
+
+def ask_about(texts: DataFrame, by: Sequence[str], questions: dict[str, str], backend: Callable[..., str], limit: int = 12_000, order: str = "order", text: str = "text", **calls) -> DataFrame:
+    """One final reply per scope to a question about all of its texts: (by, status, reply).
+
+    ``questions`` maps the values of the last ``by`` column to what is asked; the others go to the model with
+    each prompt. Texts too long for one prompt go out in several, and the
+    replies are combined by further prompts until one is left. A failed call makes its own scope an 'error'
+    and touches no other. So does a model whose replies are too long to combine. ``calls`` are options of ``llm_map``.
+    """
+    kind, rest = by[-1], list(by[:-1])
+    ask = F.create_map(*(F.lit(x) for pair in questions.items() for x in pair))[F.col(kind)]
+    bodies, done, before = in_bodies(texts, by, order, text, limit), [], None
+    while True:
+        prompt = F.concat(ask, F.lit("\n\n" if before is None else COMBINE), F.col("body"))
+        prompts = materialize(bodies.select(*by, "part", prompt.alias("prompt")), "prompts")
+        answers = materialize(llm_map(prompts, "prompt", backend, with_cols=rest, **calls), "replies")
+        told = prompts.join(answers, ["prompt", *rest])
+        counts = told.groupBy(*by).agg(F.count("*").alias("parts"), F.count("error").alias("failed"), F.any_value("reply").alias("reply"))
+        if before is not None:  # replies that don't get fewer would be combined for ever
+            counts = counts.join(before, list(by)).withColumn("failed", F.when((F.col("parts") > 1) & (F.col("parts") >= F.col("last")), 1).otherwise(F.col("failed")))
+        counts = materialize(counts.select(*by, "parts", "failed", "reply"), "reply_counts")
+        ended = counts.where("parts = 1 OR failed > 0")
+        done.append(ended.select(*by, F.when(F.col("failed") > 0, "error").otherwise("ok").alias("status"), F.when(F.col("failed") == 0, F.col("reply")).alias("reply")))
+        before = counts.where("parts > 1 AND failed = 0").select(*by, F.col("parts").alias("last"))
+        if before.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        bodies = in_bodies(told.join(before, list(by), "left_semi"), by, "part", "reply", limit)
+
+
 def feedback_prompt(c: str | Column = "feedback_text") -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return F.concat(F.lit(FEEDBACK_SYSTEM_PROMPT + "\n\nFeedback: "), col)

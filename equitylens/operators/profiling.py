@@ -19,21 +19,21 @@ from ..functions.sizing import ordered_positions
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def _long(df: DataFrame, cols: Sequence[str], value_type: str | None = None, name: str = "value") -> DataFrame:
-    """Unpivot ``cols`` into ``(column_name, value)`` rows."""
+def _long(df: DataFrame, cols: Sequence[str], value_type: str | None = None, name: str = "value", by: Sequence[str] = ()) -> DataFrame:
+    """Unpivot ``cols`` into ``(by, column_name, value)`` rows."""
     items = [
         F.struct(F.lit(c).alias("column_name"), (F.col(c).cast(value_type) if value_type else F.col(c)).alias(name))
         for c in cols
     ]
-    return df.select(F.explode(F.array(*items)).alias("kv")).select("kv.column_name", f"kv.{name}")
+    return df.select(*by, F.explode(F.array(*items)).alias("kv")).select(*by, "kv.column_name", f"kv.{name}")
 
 
-def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows per non-null value of each column, compared exactly."""
+def value_counts(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Rows per non-null value of each column (within its scope), compared exactly."""
     return (
-        _long(df, cols, "string")
+        _long(df, cols, "string", by=by)
         .where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
+        .groupBy(*by, "column_name", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
@@ -61,11 +61,12 @@ def group_mean(df: DataFrame, key: str, value: str, grouping: str) -> DataFrame:
     )
 
 
-def group_profile(df: DataFrame, key: str, values: dict[str, str]) -> DataFrame:
+def group_profile(df: DataFrame, key: str | list[str], values: dict[str, str]) -> DataFrame:
     """Row count and the mean of each value column per non-null key."""
+    keys = [key] if isinstance(key, str) else key
     return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
+        df.dropna(subset=keys)
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("n"), *[F.avg(src).alias(out) for out, src in values.items()])
     )
 
@@ -192,9 +193,9 @@ def term_frequencies(
     )
 
 
-def describe_all(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> DataFrame:
-    """Summary statistics of numeric and text columns in one table."""
-    num = _long(df, numeric, "double").groupBy("column_name").agg(
+def describe_all(df: DataFrame, numeric: Sequence[str], text: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Summary statistics of numeric and text columns in one table, for all rows or per scope."""
+    num = _long(df, numeric, "double", by=by).groupBy(*by, "column_name").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
@@ -203,12 +204,12 @@ def describe_all(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) ->
         F.max("value").alias("max"),
     )
     num = num.select(
-        "column_name", "count", "mean", "std", "min",
+        *by, "column_name", "count", "mean", "std", "min",
         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max",
         F.lit(None).cast("bigint").alias("distinct"), F.lit(None).cast("string").alias("top"), F.lit(None).cast("bigint").alias("freq"),
     )
-    counts = value_counts(df, text)
-    txt = counts.groupBy("column_name").agg(
+    counts = value_counts(df, text, by)
+    txt = counts.groupBy(*by, "column_name").agg(
         F.sum("n").cast("bigint").alias("count"),
         F.count(F.lit(1)).alias("distinct"),
         F.min_by("value", F.struct((-F.col("n")).alias("k"), F.col("value").alias("v"))).alias("top"),
@@ -216,14 +217,13 @@ def describe_all(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) ->
     )
     none = F.lit(None).cast("double")
     txt = txt.select(
-        "column_name", "count", none.alias("mean"), none.alias("std"), none.alias("min"), none.alias("q1"),
+        *by, "column_name", "count", none.alias("mean"), none.alias("std"), none.alias("min"), none.alias("q1"),
         none.alias("median"), none.alias("q3"), none.alias("max"), "distinct", "top", "freq",
     )
     # Columns without a single non-null value still get their row.
-    names = df.sparkSession.createDataFrame([(c,) for c in text], "column_name string")
-    txt = names.join(txt, "column_name", "left").select(
-        "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), *[c for c in txt.columns if c not in ("column_name", "count")]
-    )
+    names = df.groupBy(*by).agg(F.lit(0)).select(*by, F.explode(F.array(*(F.lit(c) for c in text))).alias("column_name"))
+    keys = [*by, "column_name"]
+    txt = names.join(txt, keys, "left").select(*keys, F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), *[c for c in txt.columns if c not in (*keys, "count")])
     return num.unionByName(txt)
 
 

@@ -8,15 +8,18 @@ the raw replies first, and parse the stored rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..config import ERROR_SCORE, ERROR_SENTIMENT, ERROR_SUMMARY, NO_FEEDBACK, TRIAGE_SCORE, TRIAGE_SENTIMENT, TRIAGE_SUMMARY
+from ..config import ERROR_SCORE, ERROR_SENTIMENT, ERROR_SUMMARY, HR_NUMERIC, NO_FEEDBACK, TRIAGE_SCORE, TRIAGE_SENTIMENT, TRIAGE_SUMMARY
 from ..functions import sqltext as q
 from ..operators import enrich as en
 from ..operators import profiling as pf
 from ..sources.tables import MODEL_REPLIES, read_table
-from ..storage import input_tag, output_path
+from ..storage import input_tag, materialize, output_path
 from .hr_jobs import HR_CTE, hr_snapshot, shared_snapshot
 
 
@@ -132,6 +135,43 @@ def table_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BRIEFING_QUESTIONS = {
+    "summary": "Write five summary points and two recommended actions for the management from these workforce statistics:",
+    "promotion": "Do these mean salaries and years of service per gender suggest a bias in promotions? Say which patterns point to it:",
+    "leavers": "Read what leavers wrote. Name their top three concerns, describe the tone and suggest what HR should do:",
+}
+
+
+def briefing_material(hr: DataFrame) -> DataFrame:
+    """The lines that each report is written from: (org_id, report, order, text, rows), rows being those they stand for."""
+    stats = pf.describe_all(hr, HR_NUMERIC, ("gender", "state_of_origin", "department", "job_level", "performance_score", "exit_status"), by=["org_id"])
+    staff = hr.groupBy("org_id").agg(F.count("*").alias("rows"))
+    # A number of rows is carried by the first line of its report alone, so that they add up.
+    first = F.row_number().over(Window.partitionBy("org_id").orderBy("order")) == 1
+    summary = stats.select("org_id", F.col("column_name").alias("order"), en.render_rows(stats, stats.columns[1:]).alias("text")).join(staff, "org_id")
+    summary = summary.withColumn("rows", F.when(first, F.col("rows")).otherwise(0))
+    means = pf.group_profile(hr, ["org_id", "gender"], {"mean_salary": "salary", "mean_tenure_years": "tenure_years"})
+    promotion = means.select("org_id", F.col("gender").alias("order"), en.render_rows(means, means.columns[1:]).alias("text"), F.col("n").alias("rows"))
+    leavers = hr.where((F.col("exit_status") == "Exited") & ~en.is_empty_comment("feedback_text"))
+    comments = leavers.select("org_id", F.col("employee_id").alias("order"), F.col("feedback_text").alias("text"), F.lit(1).alias("rows"))
+    parts = [d.select("org_id", F.lit(name).alias("report"), "order", "text", F.col("rows").cast("long").alias("rows")) for name, d in (("summary", summary), ("promotion", promotion), ("leavers", comments))]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def employer_briefings(spark: SparkSession, data_dir: str, model: Callable[[str, int], str], model_name: str, limit: int = 12_000, rate_per_second: float | None = None, partitions: int | None = None) -> DataFrame:
+    """Reports that a language model writes for each employer: on its statistics, on men's and women's means, on leavers' comments.
+
+    ``model`` gets each prompt with the employer's id. Its replies are stored under ``model_name``, so that the
+    job can be stopped and run again without sending an answered prompt twice. A prompt holds up to ``limit`` characters of material.
+    """
+    columns = ("employee_id", "org_id", *HR_NUMERIC, "gender", "state_of_origin", "department", "job_level", "performance_score", "exit_status", "feedback_text")
+    material = materialize(briefing_material(shared_snapshot(spark, data_dir, columns)), "briefing_material")
+    log = output_path(spark, "answered_prompts", model_name)
+    replies = en.ask_about(material, ["org_id", "report"], BRIEFING_QUESTIONS, model, limit, log=log, rate_per_second=rate_per_second, partitions=partitions)
+    rows = material.groupBy("org_id", "report").agg(F.sum("rows").alias("source_rows"))
+    return rows.join(replies, ["org_id", "report"]).select("org_id", "report", "source_rows", "status", "reply")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
