@@ -94,10 +94,14 @@ def dei_scorecard(hr: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 
 def pay_gap_overall(hr: DataFrame, threshold: float = 10_000.0, by: Sequence[str] = BY) -> DataFrame:
-    """Highest minus lowest gender mean salary, the gap of the two lowest, and audit advice."""
-    means = hr.where(F.col("gender").isNotNull()).groupBy(*by, "gender").agg(F.avg("salary").alias("m"))
+    """Highest minus lowest gender mean salary, the gap of the two lowest, and audit advice.
+
+    A scope where no gender is known keeps its row, without a gap.
+    """
+    known = F.col("gender").isNotNull()
+    means = hr.groupBy(*by, "gender").agg(F.avg("salary").alias("m")).withColumn("m", F.when(known, F.col("m")))
     agg = means.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("groups"),
+        F.count_if(known).alias("groups"),
         F.max("m").alias("_hi"),
         F.min("m").alias("_lo"),
         # A scope has one row per gender value, so the sorted list is small.
@@ -109,7 +113,7 @@ def pay_gap_overall(hr: DataFrame, threshold: float = 10_000.0, by: Sequence[str
         "groups",
         gap.alias("gap"),
         F.when(F.col("groups") >= 2, F.col("_sorted")[1] - F.col("_sorted")[0]).alias("two_lowest_gap"),
-        (gap > F.lit(threshold)).alias("advise_audit"),
+        F.coalesce(gap > F.lit(threshold), F.lit(False)).alias("advise_audit"),
     )
 
 
@@ -134,6 +138,54 @@ def pay_gap_by_department(hr: DataFrame, threshold: float = 100_000.0, by: Seque
     )
 
 
+def _fit_pay(cells):
+    """One employer's gaps by least squares over its cells of equal department, level and gender.
+
+    A cell's employees differ in tenure alone, so its means and its sums of squares around them hold all that the fit needs:
+    one equation for the means, and one for how salary follows tenure within the cell.
+    """
+    import numpy as np
+    import pandas as pd
+
+    n = np.sqrt(cells["n"].to_numpy(float))
+    male = cells["male"].to_numpy(float)
+    others = [np.ones(len(cells)), *(pd.get_dummies(cells[c]).to_numpy(float).T for c in ("department", "level"))]
+    tenure, salary = (cells[c].to_numpy(float) for c in ("tenure", "salary"))
+    tenure = tenure - np.average(tenure, weights=n * n)
+    salary = salary - np.average(salary, weights=n * n)
+    spread = np.sqrt(np.maximum(cells["tenure_squares"].to_numpy(float), 0.0))
+    within = np.divide(cells["products"].to_numpy(float), spread, out=np.zeros_like(spread), where=spread > 0)
+    between = np.column_stack([np.vstack(others).T, tenure]) * n[:, None]
+    x = np.vstack([between, np.column_stack([np.zeros((len(cells), between.shape[1] - 1)), spread])])
+    y, m = np.concatenate([salary * n, within]), np.concatenate([male * n, np.zeros(len(cells))])
+    x = x / np.maximum(np.sqrt((x * x).sum(axis=0)), 1e-300)
+    # What the other terms can't say about gender is compared with what they can't say about salary.
+    unexplained = m - x @ np.linalg.lstsq(x, m, rcond=1e-11)[0]
+    left = unexplained @ unexplained
+    counts = [int(cells.loc[cells["male"] == g, "n"].sum()) for g in (0, 1)]
+    mean = lambda g: np.average(cells.loc[cells["male"] == g, "salary"], weights=cells.loc[cells["male"] == g, "n"])
+    raw = mean(1) - mean(0) if all(counts) else None
+    adjusted = (unexplained @ y) / left if left > 1e-12 * max(m @ m, 1.0) else None
+    explained = None if raw is None or adjusted is None else raw - adjusted
+    return pd.DataFrame({"org_id": cells["org_id"].iloc[:1], "women": counts[0], "men": counts[1], "raw_gap": raw, "adjusted_gap": adjusted, "explained": explained}).astype({c: "float64" for c in ("raw_gap", "adjusted_gap", "explained")})
+
+
+def adjusted_pay_gap(hr: DataFrame) -> DataFrame:
+    """Per employer, men's mean salary less women's, and what is left of it at equal department, level and tenure.
+
+    ``hr`` has org_id, gender, department, level, tenure_years and salary. Employees are reduced to one
+    row per department, level and gender before they are shuffled, so each
+    employer's fit is small whatever its size. The adjusted gap is NULL where the rows don't determine it.
+    """
+    rows = hr.where(F.col("gender").isin(FEMALE, MALE)).dropna(subset=["department", "level", "tenure_years", "salary"])
+    t, s = F.col("tenure_years"), F.col("salary")
+    cells = rows.groupBy("org_id", "department", "level", (F.col("gender") == MALE).cast("int").alias("male")).agg(
+        F.count("*").alias("n"), F.avg(t).alias("tenure"), F.avg(s).alias("salary"),
+        (F.var_pop(t) * F.count("*")).alias("tenure_squares"), (F.covar_pop(t, s) * F.count("*")).alias("products"),
+    )
+    return cells.groupBy("org_id").applyInPandas(_fit_pay, "org_id long, women long, men long, raw_gap double, adjusted_gap double, explained double")
+
+
 def promotion_score_ratio(reviews: DataFrame, by: Sequence[str] = ("cycle",)) -> DataFrame:
     """Mean rating of the promoted over the mean rating of the rest, 2 decimals."""
     e = F.col("eligible")

@@ -44,37 +44,6 @@ def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_STAFF_COLU
     return spark.createDataFrame([(c, True) for c in required], "column_name string, present boolean")
 
 
-STAFF_COLUMNS = ("gender", "department", "job_level", "years_at_firm")
-
-BY = ("org_id",)
-
-
-def check_required(df: DataFrame, required: Sequence[str] = REQUIRED_STAFF_COLUMNS) -> None:
-    """Raise, naming every missing column, when ``df`` lacks a required one."""
-    present = set(df.columns)
-    missing = [c for c in required if c not in present]
-    if missing:
-        raise ValueError(f"staff table is missing required columns: {', '.join(missing)}")
-
-
-def require_columns(df: DataFrame, required: Sequence[str] = REQUIRED_STAFF_COLUMNS) -> DataFrame:
-    """Reject a table that lacks any required column, naming every missing one.
-
-    Returns one row per required column with ``present`` true.
-    """
-    check_required(df, required)
-    spark = df.sparkSession
-    return spark.createDataFrame([(c, True) for c in required], "column_name string, present boolean")
-
-
-def column_presence(df: DataFrame, required: Sequence[str] = REQUIRED_STAFF_COLUMNS) -> DataFrame:
-    """One row per required column and whether the table carries it, without failing."""
-    present = set(df.columns)
-    return df.sparkSession.createDataFrame(
-        [(c, c in present) for c in required], "column_name string, present boolean"
-    )
-
-
 STAFF_COLUMNS = ("employee_id", "org_id", "department", "job_level", "gender", "years_at_firm")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions import sqltext as q
 from ..operators import enrich as en
+from ..operators import profiling as pf
 from ..operators import scores as sc
 from ..sources.tables import JOB_LADDER, STAFF_ROSTER, read_table
 from .feedback_jobs import FEEDBACK_ANALYSIS_SQL, PARSE_FEEDBACK_SQL, replies
@@ -32,6 +33,11 @@ def pay_gap_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.pay_gap_by_department(hr_snapshot(spark, data_dir), key="job_level")
 
 
+def adjusted_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employer: how much of the gender pay gap remains at equal department, job level and tenure."""
+    return sc.adjusted_pay_gap(pf.with_level(hr_snapshot(spark, data_dir)))
+
+
 def attrition_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per employer, tenure band and gender: employees counted, leavers and exit rate."""
     return sc.exit_rate_by_band(hr_snapshot(spark, data_dir))

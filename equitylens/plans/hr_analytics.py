@@ -403,9 +403,9 @@ FROM eq e JOIN inc i USING (org_id) LEFT JOIN div d USING (org_id)
 """
 
 PAY_GAP_OVERALL_SQL = f"""{W},
-m AS (SELECT org_id, gender, avg(salary) AS m FROM hr WHERE gender IS NOT NULL GROUP BY ALL),
-s AS (SELECT org_id, count(*) AS groups, max(m) - min(m) AS gap, list_sort(list(m)) AS ms FROM m GROUP BY org_id)
-SELECT org_id, groups, gap, CASE WHEN groups >= 2 THEN ms[2] - ms[1] END AS two_lowest_gap, gap > 10000 AS advise_audit FROM s
+m AS (SELECT org_id, gender, avg(salary) FILTER (WHERE gender IS NOT NULL) AS m FROM hr GROUP BY ALL),
+s AS (SELECT org_id, count(gender) AS groups, max(m) - min(m) AS gap, list_sort(list(m) FILTER (WHERE m IS NOT NULL)) AS ms FROM m GROUP BY org_id)
+SELECT org_id, groups, gap, CASE WHEN groups >= 2 THEN ms[2] - ms[1] END AS two_lowest_gap, coalesce(gap > 10000, false) AS advise_audit FROM s
 """
 
 PAY_GAP_BY_DEPARTMENT_SQL = f"""{W},

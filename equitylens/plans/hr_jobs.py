@@ -19,9 +19,9 @@ from ..functions import sqltext as q
 from ..functions.expressions import first_digit_run, parse_number, title_case, ws_strip
 from ..operators import cleaning as cl
 from ..sources.csv_io import csv_scan, csv_sink
-from ..sources.current_table import CurrentTable
+from ..sources.current_rows import add_updates, current_rows
 from ..sources.tables import HR_RECORDS, HR_RECORDS_SCHEMA, table_path
-from ..storage import input_tag, input_version, output_path, path_exists
+from ..storage import input_tag, input_version, list_dirs, output_path, path_exists
 
 log = logging.getLogger("equitylens")
 
@@ -176,10 +176,17 @@ def clean_hr_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_employee_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the latest cleaned row per employee into the stored current table."""
+    """The latest cleaned row per employee over all extracts that the stored table has taken in.
+
+    Each version of the extract is taken in once. A row gives way only to one with a later export.
+    """
     snapshot = hr_snapshot(spark, data_dir)
-    table = CurrentTable(spark, output_path(spark, "current_employee", input_tag(data_dir)))
-    return table.upsert(snapshot)
+    path = output_path(spark, "current_employee", input_tag(data_dir))
+    version = input_version(spark, table_path(data_dir, HR_RECORDS))
+    taken = sorted(name.removeprefix("batch=") for name in list_dirs(spark, path))
+    if not any(name.endswith(version) for name in taken if path_exists(spark, f"{path}/batch={name}/_SUCCESS")):
+        add_updates(snapshot, path, f"{len(taken):09d}-{version}")
+    return current_rows(spark, path, snapshot.schema)
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:

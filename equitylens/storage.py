@@ -18,8 +18,8 @@ _SUBDIR = "equitylens"
 
 # Version of the on-disk layout of stored tables, models and checkpoints. It is
 # part of every output path, so state written by an older layout is never read
-# back by newer code (a streaming checkpoint or a bucketed table, say).
-LAYOUT = "3"
+# back by newer code (a streaming checkpoint or a table of updates, say).
+LAYOUT = "4"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -7,10 +7,9 @@ where it left off:
   them to a Parquet table. The file sink commits each micro-batch once, so a
   restart neither loses nor repeats rows.
 * ``stream_current_snapshot`` keeps the latest raw row per employee. Each
-  micro-batch is reduced to its latest row per employee and merged into a
-  versioned current table whose version is the batch id; a replayed batch
-  rewrites the same version from the same predecessor, so the merge is
-  idempotent. Late rows are never dropped: a row replaces the stored one
+  micro-batch is reduced to its latest row per employee and stored as a
+  partition named by the batch id, so a replayed batch is stored once. The
+  current rows are chosen on reading. Late rows are never dropped: a row replaces the stored one
   exactly when its ``exported_at`` is later, whenever it arrives.
 """
 
@@ -19,9 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.cleaning import latest_per_key
 from ..operators.enrich import parse_feedback
-from ..sources.current_table import CurrentTable
+from ..sources.current_rows import add_updates
+from ..sources.current_rows import current_rows as latest_rows
 from ..sources.tables import HR_RECORDS_SCHEMA, MODEL_REPLIES_SCHEMA
 
 
@@ -66,14 +65,13 @@ def stream_current_snapshot(
     every: str | None = None,
 ):
     """Maintain the latest raw row per employee from extract files arriving under ``source``."""
-    table = CurrentTable(spark, table_path)
     reader = spark.readStream.schema(HR_RECORDS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows = reader.parquet(source)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(latest_per_key(batch), version=batch_id)
+        add_updates(batch, table_path, f"{batch_id:09d}")
 
     query = (
         rows.writeStream.foreachBatch(merge)
@@ -87,11 +85,8 @@ def stream_current_snapshot(
 
 
 def current_rows(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current table's latest committed version (empty before the first batch)."""
-    df = CurrentTable(spark, table_path).read()
-    if df is None:
-        return spark.createDataFrame([], HR_RECORDS_SCHEMA)
-    return df.select(*[f.name for f in HR_RECORDS_SCHEMA.fields])
+    """The latest raw row per employee of all batches so far (none before the first)."""
+    return latest_rows(spark, table_path, HR_RECORDS_SCHEMA)
 
 
 def parsed_rows(spark: SparkSession, target: str) -> DataFrame:

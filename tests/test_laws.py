@@ -20,7 +20,7 @@ from equitylens.operators import cleaning as cl
 from equitylens.operators import ml
 from equitylens.operators import retrieval as rt
 from equitylens.plans import audit_report, hr_analytics, hr_jobs, ml_jobs, retrieval_jobs
-from equitylens.sources.current_table import CurrentTable
+from equitylens.sources.current_rows import add_updates, current_rows
 from equitylens.sources.csv_io import csv_scan, csv_sink, load_csv
 from equitylens.sources.tables import HR_RECORDS_SCHEMA
 from equitylens.streaming import jobs as st
@@ -341,16 +341,16 @@ def test_finding_passages_are_the_nearest_of_the_employer(spark, sf001):
         last.append(r.distance)
 
 
-def test_current_table_keeps_its_buckets_and_replays_versions(spark):
-    table = lambda: CurrentTable(spark, os.path.join(tempfile.mkdtemp(prefix="current-"), "t"), key="k", order="o", buckets=4)
+def test_current_rows_take_each_set_of_updates_once(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="current-"), "t")
     rows = lambda *r: spark.createDataFrame(r, "k string, o int, v string")
-    t = table()
-    assert t.read() is None
-    t.upsert(rows(*((f"k{i}", 1, "a") for i in range(50))), version=0)
-    t.upsert(rows(("k1", 2, "b"), ("k2", 0, "late"), ("new", 1, "c")), version=1)
-    again = CurrentTable(spark, t.path, key="k", order="o", buckets=9)
+    schema = rows(("a", 1, "x")).schema
+    read = lambda: {r.k: r.v for r in current_rows(spark, path, schema, "k", "o").collect()}
+    assert read() == {}
+    add_updates(rows(*((f"k{i}", 1, "a") for i in range(50)), ("k1", 0, "older")), path, "000", "k", "o")
     for _ in range(2):
-        found = {r.k: r.v for r in again.upsert(rows(("k1", 1, "older"), ("k3", 3, "d")), version=2).collect()}
-        assert len(found) == 51 and (found["k1"], found["k2"], found["k3"], found["new"]) == ("b", "a", "d", "c")
-    again.upsert(rows(), version=3)
-    assert again.read().count() == 51
+        add_updates(rows(("k1", 2, "b"), ("k2", 0, "late"), ("k3", 1, "equally late"), ("new", 1, "c")), path, "001", "k", "o")
+        found = read()
+        assert len(found) == 51 and (found["k1"], found["k2"], found["k3"], found["new"]) == ("b", "a", "a", "c")
+    add_updates(rows(), path, "002", "k", "o")
+    assert read() == found
