@@ -4,8 +4,12 @@ An invertible Bloom lookup sketch keeps, for each cell, how many paragraph
 digests fell into it, their exclusive-or and that of their check hashes. Every
 digest goes into one cell of each of three tables. Equal paragraphs cancel when one sketch
 is subtracted from another; a cell with a single digest left gives it away, and taking
-it out of its other cells uncovers more. If nothing can be taken out any more,
-larger sketches are tried. Only DataFrame functions run here.
+it out of its other cells uncovers more.
+
+A fingerprint is a row of such sketches, one for each range of digests. Their number is a power of
+two that grows with the text, so neighbours can be added up until two fingerprints are of one
+size. If nothing can be taken out of a difference any more, the larger sketches are tried. Likeness is read from
+fingerprints alone. Only DataFrame functions run here.
 """
 
 from __future__ import annotations
@@ -21,12 +25,8 @@ from .common import documents
 
 #: A paragraph is a line, cut after so many characters.
 PARAGRAPH = 100
-#: Cells in each of the three tables: of the fingerprint that is returned, and of the first try.
-FINGERPRINT_CELLS, CELLS = 4, 7
-#: How often the number of cells is doubled.
-RETRIES = 4
-#: Digests of two documents that share a sketch, about.
-SHARED_SKETCH = 14
+#: Cells in each of the three tables of a sketch, and the digests it holds at most on average.
+CELLS, SHARE = 8, 8
 
 
 def _zero() -> Column:
@@ -53,11 +53,15 @@ def _xor(items: Column, value: Callable[[Column], Column]) -> Column:
     return F.aggregate(items, _zero(), lambda a, x: a.bitwiseXOR(value(x)))
 
 
+def _check(digest: Column) -> Column:
+    return F.xxhash64(digest).bitwiseAND(F.lit((1 << 32) - 1))
+
+
 def sketch(items: Column, cells: int) -> Column:
     """The cells (n, key, check) of an array of digests."""
 
     def cell(i: Column) -> Column:
-        return _let(F.filter(items, lambda d: _falls_into(d, i, cells)), lambda own: F.struct(F.size(own).alias("n"), _xor(own, lambda d: d).alias("key"), _xor(own, lambda d: F.xxhash64(d)).alias("check")))
+        return _let(F.filter(items, lambda d: _falls_into(d, i, cells)), lambda own: F.struct(F.size(own).alias("n"), _xor(own, lambda d: d).alias("key"), _xor(own, _check).alias("check")))
 
     return F.transform(F.sequence(F.lit(0), F.lit(3 * cells - 1)), cell)
 
@@ -77,13 +81,13 @@ def peel(difference: Column, cells: int) -> Column:
             return _let(F.filter(pure, lambda p: _falls_into(p["key"], i, cells)), lambda own: F.when(F.size(own) == 0, x).otherwise(F.struct(
                 (x["n"] - F.aggregate(own, F.lit(0), lambda a, p: a + p["n"])).alias("n"),
                 x["key"].bitwiseXOR(_xor(own, lambda p: p["key"])).alias("key"),
-                x["check"].bitwiseXOR(_xor(own, lambda p: F.xxhash64(p["key"]))).alias("check"),
+                x["check"].bitwiseXOR(_xor(own, lambda p: _check(p["key"]))).alias("check"),
             )))
 
         return F.struct(F.transform(state["cells"], left).alias("cells"), F.concat(state["found"], F.transform(pure, lambda p: p["key"])).alias("found"), F.lit(True).alias("more"))
 
     def step(state: Column, _: Column) -> Column:
-        pure = F.array_distinct(F.transform(F.filter(state["cells"], lambda x: (F.abs(x["n"]) == 1) & (x["check"] == F.xxhash64(x["key"]))), lambda x: F.struct(x["n"].alias("n"), x["key"].alias("key"))))
+        pure = F.array_distinct(F.transform(F.filter(state["cells"], lambda x: (F.abs(x["n"]) == 1) & (x["check"] == _check(x["key"]))), lambda x: F.struct(x["n"].alias("n"), x["key"].alias("key"))))
         stopped = F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(False).alias("more"))
         return F.when(~state["more"], state).otherwise(_let(pure, lambda p: F.when(F.size(p) == 0, stopped).otherwise(take_out(state, p))))
 
@@ -91,40 +95,84 @@ def peel(difference: Column, cells: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(3 * cells)), start, step, lambda state: F.when(clean(state), state["found"]))
 
 
-def differing(a: Column, b: Column) -> Column:
-    """The digests that only one of two arrays holds, by ever larger sketches.
+def fingerprint(items: Column) -> Column:
+    """The sketches of a text's digests, ordered by the range of digests that each one holds.
 
-    Should even the largest sketches fail, the arrays themselves are compared.
+    Digests are dealt out by their highest bits, in two steps, so that the work stays near their number.
     """
-    tries = [peel(subtract(sketch(a, CELLS << k), sketch(b, CELLS << k)), CELLS << k) for k in range(RETRIES)]
-    return F.coalesce(*tries, F.concat(F.array_except(a, b), F.array_except(b, a)))
+    bits = lambda d: F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(F.size(d), F.lit(1)) / SHARE))).cast("int")
+
+    def dealt(part: Column, after: Column, count: Column) -> Column:
+        """The digests of ``part`` in one array for each value of ``count`` bits, which follow the ``after`` highest."""
+        value = lambda d: F.call_function("shiftrightunsigned", F.call_function("shiftleft", d, after), 64 - count)
+        parts = F.transform(F.sequence(F.lit(0), F.call_function("shiftleft", F.lit(1), count) - 1), lambda i: F.filter(part, lambda d: value(d) == i))
+        return F.when(count == 0, F.array(part)).otherwise(parts)
+
+    def all_dealt(s: Column) -> Column:
+        return F.flatten(F.transform(dealt(s["items"], F.lit(0), s["first"]), lambda part: dealt(part, s["first"], s["second"])))
+
+    # Each value is bound before it is used inside another function, which would compute it anew for every digest.
+    known = _let(_let(items, lambda d: F.struct(d.alias("items"), bits(d).alias("bits"))), lambda s: F.struct(
+        s["items"].alias("items"), F.shiftright(s["bits"], 1).alias("first"), (s["bits"] - F.shiftright(s["bits"], 1)).alias("second")))
+    return F.transform(_let(known, all_dealt), lambda part: sketch(part, CELLS))
+
+
+def _add(a: Column, b: Column) -> Column:
+    return F.zip_with(a, b, lambda x, y: F.struct((x["n"] + y["n"]).alias("n"), x["key"].bitwiseXOR(y["key"]).alias("key"), x["check"].bitwiseXOR(y["check"]).alias("check")))
 
 
-def _dealt(items: Column, ways: Column) -> Column:
-    """An array of digests dealt into ways x ways arrays by their value, in two steps."""
-    numbers = F.sequence(_zero(), ways - 1)
-    once = F.transform(numbers, lambda i: F.filter(items, lambda d: F.pmod(d, ways) == i))
-    return F.flatten(F.transform(once, lambda part: F.transform(numbers, lambda i: F.filter(part, lambda d: F.pmod(F.shiftright(d, 32), ways) == i))))
+def fold(sketches: Column, size: Column) -> Column:
+    """A fingerprint of ``size`` sketches: as many neighbours as needed are added up."""
+    many = (F.size(sketches) / size).cast("int")
+    merged = lambda i: F.aggregate(F.slice(sketches, i * many + 2, many - 1), F.get(sketches, i * many), _add)
+    return F.when(many <= 1, sketches).otherwise(F.transform(F.sequence(F.lit(0), size - 1), merged))
 
 
-def likeness(pairs: DataFrame) -> DataFrame:
-    """(row, kind, likeness) for pairs (row, kind, a, b) of digest arrays.
+def _held(sketch_: Column) -> Column:
+    """How many digests a sketch holds: each is in one cell of the first table."""
+    return F.aggregate(F.slice(sketch_, 1, CELLS), F.lit(0), lambda n, x: n + x["n"])
 
-    Long documents are dealt into many small sketches, so the work grows with
-    their length. The likeness is twice the number of shared digests over that of all; two empty documents are alike.
+
+def _differing(a: Column, b: Column, own_a: Column, own_b: Column) -> Column:
+    """How many digests only one of two sketches holds.
+
+    If their difference can't be peeled, each is at its own, larger size. What even then can't be told apart counts as different.
     """
-    total = F.size("a") + F.size("b")
-    ways = F.greatest(F.lit(1), F.ceil(F.sqrt(total / SHARED_SKETCH))).cast("long")
-    pairs = pairs.select("row", "kind", "a", "b", total.alias("total"), ways.alias("ways"))
-    parts = pairs.select("row", "kind", "total", F.explode(F.arrays_zip(_dealt(F.col("a"), F.col("ways")).alias("a"), _dealt(F.col("b"), F.col("ways")).alias("b"))).alias("part"))
-    parts = parts.select("row", "kind", "total", F.col("part.a").alias("a"), F.col("part.b").alias("b"))
-    counts = parts.select("row", "kind", "total", F.size(differing(F.col("a"), F.col("b"))).alias("n")).groupBy("row", "kind", "total").agg(F.sum("n").alias("n"))
-    return counts.select("row", "kind", F.when(F.col("total") == 0, 1.0).otherwise(1 - F.col("n") / F.col("total")).alias("likeness"))
+    alone = lambda own: F.aggregate(F.transform(own, lambda x: peel(x, CELLS)), F.array().cast("array<long>"), lambda found, x: F.concat(found, x))
+    apart = _let(F.struct(alone(own_a).alias("a"), alone(own_b).alias("b")), lambda x: F.size(F.array_except(x["a"], x["b"])) + F.size(F.array_except(x["b"], x["a"])))
+    # The size of a null array is null only by this test.
+    count = _let(peel(subtract(a, b), CELLS), lambda found: F.when(found.isNotNull(), F.size(found)))
+    return F.coalesce(count, F.when(apart >= 0, apart), _held(a) + _held(b))
 
 
-def fingerprint(items: Column) -> Column:
-    """A small sketch as text: differences of a few paragraphs can be recovered from two of them."""
-    return F.array_join(F.transform(sketch(items, FINGERPRINT_CELLS), lambda x: F.concat_ws(":", F.hex(x["n"]), F.hex(x["key"]), F.hex(x["check"]))), ",")
+def likeness(a: Column, b: Column) -> Column:
+    """Twice the number of shared paragraphs over that of all, read from two fingerprints; two empty ones are alike."""
+
+    def compared(s: Column) -> Column:
+        size = F.least(F.size(s["a"]), F.size(s["b"]))
+        own = lambda x, i: F.slice(x, i * (F.size(x) / size).cast("int") + 1, (F.size(x) / size).cast("int"))
+        pairs = F.arrays_zip(fold(s["a"], size).alias("a"), fold(s["b"], size).alias("b"))
+        differ = F.transform(pairs, lambda p, i: _differing(p["a"], p["b"], own(s["a"], i), own(s["b"], i)))
+        total = F.aggregate(F.concat(s["a"], s["b"]), F.lit(0), lambda n, x: n + _held(x))
+        return F.when(total == 0, 1.0).otherwise(1 - F.aggregate(differ, F.lit(0), lambda n, x: n + x) / total)
+
+    return _let(F.struct(a.alias("a"), b.alias("b")), compared)
+
+
+def as_text(sketches: Column) -> Column:
+    """A fingerprint as a string: key, check and count of each cell in hexadecimal digits, nothing for an empty one."""
+    digits = lambda x, n: F.lpad(F.hex(x), n, "0")
+    cell = lambda x: F.when((x["n"] == 0), "").otherwise(F.concat(digits(x["key"], 16), digits(x["check"], 8), F.hex(x["n"])))
+    return F.array_join(F.transform(F.flatten(sketches), cell), ",")
+
+
+def from_text(text: Column) -> Column:
+    """The fingerprint that ``as_text`` wrote."""
+    number = lambda x, a, n: F.conv(F.substring(x, a, n), 16, 10).cast("long")
+    key = lambda x: F.shiftleft(number(x, 1, 8), 32).bitwiseOR(number(x, 9, 8))
+    cell = lambda x: F.when(x == "", F.struct(F.lit(0).alias("n"), _zero().alias("key"), _zero().alias("check"))).otherwise(
+        F.struct(number(x, 25, 8).cast("int").alias("n"), key(x).alias("key"), number(x, 17, 8).alias("check")))
+    return _let(F.transform(F.split(text, ","), cell), lambda cells: F.transform(F.sequence(F.lit(0), (F.size(cells) / (3 * CELLS)).cast("int") - 1), lambda i: F.slice(cells, i * 3 * CELLS + 1, 3 * CELLS)))
 
 
 def with_next_text(docs: DataFrame, id_col: str, text_col: str, buckets: int) -> DataFrame:
@@ -165,12 +213,15 @@ def fingerprint_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str
     d = with_next_text(docs, id_col, text_col, buckets).withColumn("n_chars", F.char_length("text").cast("long"))
     cut = F.floor(F.col("n_chars") / 3).cast("int")
     d = d.withColumn("edited_text", F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - cut), F.substring("next", F.lit(1), cut)))
-    d = d.select(F.monotonically_increasing_id().alias("row"), "id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"), digests(F.col("text")).alias("own"), digests(F.col("edited_text")).alias("edited"), digests(F.col("next")).alias("next"))
-    stored = materialize(d, "paragraph_digests")
-    pairs = stored.select("row", F.col("own").alias("a"), F.explode(F.array(*(F.struct(F.lit(k).alias("kind"), F.col(k).alias("b")) for k in ("edited", "next")))).alias("p")).select("row", "a", "p.*")
-    near = likeness(pairs).groupBy("row").agg(*(F.max(F.when(F.col("kind") == k, F.col("likeness"))).alias(f"near_{k}") for k in ("edited", "next")))
-    prints = stored.select("row", F.col("id").alias(id_col), "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"))
-    return prints.join(near, "row").drop("row")
+    made = {name: fingerprint(digests(F.col(text))) for name, text in (("own", "text"), ("edited", "edited_text"), ("after", "next"))}
+    d = d.select("id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"), *(x.alias(name) for name, x in made.items()))
+    # Stored once: what follows reads each fingerprint several times.
+    stored = materialize(d, "paragraph_sketches")
+    own = F.col("own")
+    return stored.select(
+        F.col("id").alias(id_col), "n_chars", "edited_sha256", as_text(own).alias("fingerprint"), as_text(F.col("edited")).alias("edited_fingerprint"),
+        likeness(own, F.col("edited")).alias("near_edited"), likeness(own, F.col("after")).alias("near_next"),
+    )
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
