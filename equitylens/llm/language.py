@@ -203,11 +203,12 @@ def _with_parts(docs: DataFrame, result: Column, parts: dict[str, str]) -> DataF
     return docs.withColumn(whole, result).select(*docs.columns, *(F.col(whole)[part].alias(name) for name, part in parts.items()))
 
 
-def keep_identified(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose text has a language; a missing one is filled in.
+def keep_identified(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sure: float = 0.9) -> DataFrame:
+    """The rows of ``docs`` whose text has a language; a missing one is filled in and a wrong one corrected.
 
-    The field learns from the rows' own labels, which stay as they are. Texts
-    without letters go. If no row has a label, nothing is filled in. All other columns are returned as they are.
+    The field learns from the rows' own labels. Where it gives another language a score of ``sure`` or more, that
+    one takes the label's place; texts that mix languages keep theirs. Null texts, empty ones and those
+    without letters go. Repeated rows stay. If no row has a label, nothing is filled in. All other columns are returned as they are.
     """
     model = learn_languages(docs, text_col, lang_col)
     if model is None:
@@ -215,7 +216,8 @@ def keep_identified(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     prefix = free_name(docs, "found")
     found = F.col(f"{prefix}_pred")
     kept = identify_languages(docs, model, text_col, prefix, with_runs=False).where(found != UNDETERMINED)
-    return kept.select(*(F.coalesce(lang_col, found).alias(c) if c == lang_col else F.col(c) for c in docs.columns))
+    label = F.when(F.col(f"{prefix}_score") >= sure, found).otherwise(F.coalesce(lang_col, found))
+    return kept.select(*(label.alias(c) if c == lang_col else F.col(c) for c in docs.columns))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

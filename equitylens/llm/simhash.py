@@ -163,7 +163,9 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 4, radius: int = 4, id_col:
     """
     rows, groups = _groups(docs, shingle, radius, id_col, text_col, compared)
     order = F.struct(F.col("id").isNull().alias("none"), "id", "key")
-    kept = rows.join(groups.select("fp", "component"), "fp").groupBy("component").agg(F.min(order)["key"].alias("kept"))
+    # One row of each fingerprint is left before the join, however many copies there are.
+    firsts = rows.groupBy("fp").agg(F.min(order).alias("first"))
+    kept = firsts.join(groups.select("fp", "component"), "fp").groupBy("component").agg(F.min("first")["key"].alias("kept"))
     key, place = free_name(docs, "row_key"), free_name(docs, "place")
     keyed = docs.withColumn(key, row_key(F.col(id_col), F.col(text_col)))
     keyed = keyed.join(kept, keyed[key] == kept["kept"], "left_semi")

@@ -58,6 +58,10 @@ def test_filter_keeps_all_with_letters(spark):
     out = language.keep_identified(spark.createDataFrame(rows, SCHEMA))
     assert out.columns == ["doc_id", "text", "lang", "lang_pred", "result"]
     assert sorted(map(tuple, out.collect()), key=str) == sorted(rows[:15] + [(None, "ta ko", "aa", None, None)], key=str)
+    many = [(i, made_up_text(draw, lang, 40), lang, "x", 1) for i in range(40) for lang in SYLLABLES]
+    wrong = [(100, made_up_text(draw, "aa", 60), "bb", "x", 1), (101, made_up_text(draw, "aa", 30) + " " + made_up_text(draw, "bb", 30), "bb", "x", 1)]
+    labels = {r.doc_id: r.lang for r in language.keep_identified(spark.createDataFrame(many + wrong, SCHEMA)).where("doc_id >= 100").collect()}
+    assert labels == {100: "aa", 101: "bb"}
     unlabelled = spark.createDataFrame([(1, "ta", None, "x", 1), (2, "3", None, "x", 1)], SCHEMA)
     assert [r.doc_id for r in language.keep_identified(unlabelled).collect()] == [1]
     assert language.keep_identified(spark.createDataFrame([], SCHEMA)).collect() == []
