@@ -25,7 +25,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language and name the language where it is missing."""
+    """Drop documents without a language; name it where it is missing and correct it where it is wrong."""
     return language.keep_identified(docs)
 
 
