@@ -20,7 +20,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..storage import materialize
 from .common import documents
 
 #: A paragraph is a line, cut after so many characters.
@@ -213,15 +212,13 @@ def fingerprint_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str
     d = with_next_text(docs, id_col, text_col, buckets).withColumn("n_chars", F.char_length("text").cast("long"))
     cut = F.floor(F.col("n_chars") / 3).cast("int")
     d = d.withColumn("edited_text", F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - cut), F.substring("next", F.lit(1), cut)))
-    made = {name: fingerprint(digests(F.col(text))) for name, text in (("own", "text"), ("edited", "edited_text"), ("after", "next"))}
-    d = d.select("id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"), *(x.alias(name) for name, x in made.items()))
-    # Stored once: what follows reads each fingerprint several times.
-    stored = materialize(d, "paragraph_sketches")
-    own = F.col("own")
-    return stored.select(
-        F.col("id").alias(id_col), "n_chars", "edited_sha256", as_text(own).alias("fingerprint"), as_text(F.col("edited")).alias("edited_fingerprint"),
-        likeness(own, F.col("edited")).alias("near_edited"), likeness(own, F.col("after")).alias("near_next"),
-    )
+    made = F.struct(*(fingerprint(digests(F.col(text))).alias(name) for name, text in (("own", "text"), ("edited", "edited_text"), ("after", "next"))))
+    found = _let(made, lambda x: F.struct(
+        as_text(x["own"]).alias("fingerprint"), as_text(x["edited"]).alias("edited_fingerprint"),
+        likeness(x["own"], x["edited"]).alias("near_edited"), likeness(x["own"], x["after"]).alias("near_next"),
+    ))
+    d = d.select(F.col("id").alias(id_col), "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"), found.alias("found"))
+    return d.select(id_col, "n_chars", "edited_sha256", "found.*")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
