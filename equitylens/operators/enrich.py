@@ -224,8 +224,6 @@ def llm_map(
     file_system, read_file, write_file = shared_files.file_system, shared_files.read_file, shared_files.write_file
 
     def call(batches: Iterator) -> Iterator:
-        import pandas as pd
-
         files, folder = file_system(log) if log else (None, None)
 
         def answer(values: list) -> str:
