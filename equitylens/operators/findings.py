@@ -93,23 +93,11 @@ def ladder_findings(
     templates: FindingTemplates = FindingTemplates(),
     by: Sequence[str] = BY,
 ) -> DataFrame:
-    """A steep fall of the female share from the lowest to the highest level present.
-
-    The drop is taken exactly on the one-decimal percentages (as decimals), so
-    a drop of exactly 30.0 never fires.
-    """
-    dec = "decimal(6,1)"
-    ends = levels.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_levels"),
-        F.min_by("female_pct", "level_rank").alias("_entry_pct"),
-        F.max_by("female_pct", "level_rank").alias("_top_pct"),
-        F.min_by("level_name", "level_rank").alias("entry_level"),
-        F.max_by("level_name", "level_rank").alias("top_level"),
-    )
-    drop = (F.col("_entry_pct").cast(dec) - F.col("_top_pct").cast(dec))
-    value = drop.cast("double")
+    """A steep fall of the female share from the lowest to the highest level present; exactly 30.0 never counts."""
+    value = F.col("drop").cast("double")
     return (
-        ends.where((F.col("_levels") >= 2) & (drop > F.lit(thresholds.ladder_high_drop).cast(dec)))
+        ladder_drops(levels, by)
+        .where(F.col("drop") > F.lit(thresholds.ladder_high_drop).cast("decimal(6,1)"))
         .select(
             *by,
             F.lit("ladder").alias("kind"),
@@ -124,6 +112,21 @@ def ladder_findings(
     )
 
 
+def ladder_drops(levels: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """How far the female share falls from the lowest to the highest level, for scopes with two levels or more.
+
+    ``drop`` is taken exactly on the one-decimal percentages, as a decimal.
+    """
+    pct = F.col("female_pct").cast("decimal(6,1)")
+    ends = levels.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("_levels"),
+        (F.min_by(pct, "level_rank") - F.max_by(pct, "level_rank")).alias("drop"),
+        F.min_by("level_name", "level_rank").alias("entry_level"),
+        F.max_by("level_name", "level_rank").alias("top_level"),
+    )
+    return ends.where(F.col("_levels") >= 2).drop("_levels")
+
+
 def detect_findings(
     representation: DataFrame,
     tenure: DataFrame,
@@ -180,3 +183,40 @@ def org_audit_rollup(population: DataFrame, findings: DataFrame, by: Sequence[st
     )
     order = [F.col("high").desc(), F.col("total").desc(), *[F.col(b).asc() for b in by]]
     return ordered_positions(joined, order, "rank")
+
+
+def rule_figures(depts: DataFrame, gaps: DataFrame, leadership: DataFrame, levels: DataFrame, findings: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Every figure that a rule compares, whether or not it gives a finding, and once more with the severity of each finding."""
+    none = F.lit(None).cast("string")
+    out = findings.select(*by, "kind", "department", "value", "severity")
+    for kind, rows, department, value in (
+        ("representation", depts, F.col("department"), "female_pct"),
+        ("tenure", gaps, F.col("department"), "tenure_gap"),
+        ("leadership", leadership, none, "leadership_pct"),
+        ("ladder", ladder_drops(levels, by), none, "drop"),
+    ):
+        out = out.unionByName(rows.select(*by, F.lit(kind).alias("kind"), department.alias("department"), F.col(value).cast("double").alias("value"), none.alias("severity")))
+    return out
+
+
+def audit_progress(before: DataFrame, now: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """What became of each finding between two audits, given the ``rule_figures`` of both.
+
+    ``status`` is new, resolved, gone (its figure no longer exists), worse, better or same. One aggregate
+    brings both audits together, NULL departments included.
+    """
+    both = before.withColumn("_now", F.lit(False)).unionByName(now.withColumn("_now", F.lit(True)))
+    of = lambda c, later: F.max(F.when(F.col("_now") == later, F.col(c)))
+    found = both.groupBy(*by, "kind", "department").agg(
+        of("value", False).alias("before"), of("value", True).alias("now"), of("severity", False).alias("severity_before"), of("severity", True).alias("severity_now")
+    )
+    earlier, later = F.col("before"), F.col("now")
+    worse = F.when(F.col("kind").isin("representation", "leadership"), later < earlier).otherwise(later > earlier)
+    status = (
+        F.when(F.col("severity_before").isNull(), "new")
+        .when(later.isNull(), "gone")
+        .when(F.col("severity_now").isNull(), "resolved")
+        .when(later == earlier, "same")
+        .otherwise(F.when(worse, "worse").otherwise("better"))
+    )
+    return found.where("severity_before IS NOT NULL OR severity_now IS NOT NULL").withColumn("status", status)

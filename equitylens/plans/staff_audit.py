@@ -102,6 +102,9 @@ class StaffAudit:
             ),
         )
 
+    def figures(self) -> DataFrame:
+        return fnd.rule_figures(self.departments(), self.gaps(), self.leadership(), self.levels(), self.findings(), self.by)
+
 
 def workforce_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount and female and male percentages of all staff, per employer."""
