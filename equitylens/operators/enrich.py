@@ -160,7 +160,7 @@ def action_plan(replies: DataFrame, n: int = 3) -> DataFrame:
 def feedback_results(hr: DataFrame, replies: DataFrame, with_parsed: bool = False) -> DataFrame:
     """Sentiment, summary and score per employee, from triage or from the employee's latest reply.
 
-    ``with_parsed`` adds whether the score was read from the reply or is the default.
+    ``with_parsed`` adds whether the score was read from the reply or is the default, and the reply's id.
     """
     empty = is_empty_comment("feedback_text")
     staff = hr.select("employee_id", empty.alias("_empty"))
@@ -189,10 +189,32 @@ def feedback_results(hr: DataFrame, replies: DataFrame, with_parsed: bool = Fals
         pick(F.lit(TRIAGE_SENTIMENT), F.lit(ERROR_SENTIMENT), parsed["sentiment"]).alias("sentiment"),
         pick(F.lit(TRIAGE_SUMMARY), F.lit(ERROR_SUMMARY), parsed["summary"]).alias("summary"),
         pick(F.lit(TRIAGE_SCORE), F.lit(ERROR_SCORE), parsed["score"]).cast("int").alias("score"),
-        *([parsed["score_parsed"].alias("score_parsed")] if with_parsed else []),
+        *([parsed["score_parsed"].alias("score_parsed"), F.col("reply_id")] if with_parsed else []),
     )
 
 
+def catch_up(results: DataFrame, hr: DataFrame, backend: Backend, **calls) -> DataFrame:
+    """New results for the employees whose comment is pending or whose call failed.
+
+    ``results`` comes from ``feedback_results`` with ``with_parsed``. A comment that the model has already judged for
+    anyone is 'known' and takes the values of the latest such reply. Every other comment is sent once, whoever shares
+    it, and becomes 'sent' or 'failed'. Replies and errors are stored before they are parsed.
+    ``calls`` are options of ``llm_map``; with a log, a further run sends only what is still unanswered.
+    """
+    values = ("sentiment", "summary", "score")
+    rows = materialize(results.join(hr.select("employee_id", "feedback_text"), "employee_id"), "feedback_results")
+    known = rows.where("source = 'model'").groupBy("feedback_text").agg(F.max_by(F.struct(*values), "reply_id").alias("v")).select("feedback_text", F.lit("known").alias("source"), "v.*")
+    open_rows = rows.where("source IN ('pending', 'error')").select("employee_id", "feedback_text")
+    comments = open_rows.select("feedback_text").distinct()
+    unknown = comments.join(known, "feedback_text", "left_anti")
+    raw = materialize(llm_map(unknown, "feedback_text", backend, **calls), "feedback_replies")
+    parsed, failed = parse_feedback_columns(F.col("reply")), F.col("error").isNotNull()
+    errors = {"sentiment": ERROR_SENTIMENT, "summary": ERROR_SUMMARY, "score": ERROR_SCORE}
+    new = raw.select("feedback_text", F.when(failed, "failed").otherwise("sent").alias("source"), *(F.when(failed, F.lit(errors[v])).otherwise(parsed[v]).alias(v) for v in values))
+    answers = known.join(comments, "feedback_text", "left_semi").unionByName(new)
+    return open_rows.join(answers, "feedback_text").select("employee_id", "source", "sentiment", "summary", F.col("score").cast("int").alias("score"))
+
+
 def llm_map(
     df: DataFrame,
     prompt_col: str,

@@ -98,6 +98,22 @@ def feedback_analysis(spark: SparkSession, data_dir: str, backend: en.Backend |
     return spark.read.parquet(path)
 
 
+def feedback_catch_up(spark: SparkSession, data_dir: str, model: en.Backend, model_name: str, rate_per_second: float | None = None, partitions: int | None = None) -> DataFrame:
+    """Complete the feedback analysis: results for every comment that has no usable reply yet.
+
+    ``model`` gets each such comment once. Its replies are stored under ``model_name``, so a job that was stopped
+    or is run again sends only comments that are still unanswered. The feedback table with these
+    results filled in is written as ``completed_feedback``; this returns the filled rows.
+    """
+    hr = shared_snapshot(spark, data_dir, ("employee_id", "feedback_text"))
+    results = en.feedback_results(hr, replies(spark, data_dir), with_parsed=True)
+    log = output_path(spark, "answered_prompts", model_name)
+    filled = materialize(en.catch_up(results, hr, model, log=log, rate_per_second=rate_per_second, partitions=partitions), "feedback_caught_up")
+    table = results.select(*filled.columns).where("source NOT IN ('pending', 'error')").unionByName(filled)
+    table.write.mode("overwrite").parquet(output_path(spark, "completed_feedback", input_tag(data_dir)))
+    return filled
+
+
 def exit_feedback_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per employer, the first fifteen comments of leavers joined into one prompt body."""
     return en.exit_feedback_digest(hr_snapshot(spark, data_dir))

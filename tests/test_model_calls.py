@@ -99,3 +99,23 @@ def test_briefings_of_employers(spark, sf0001):
         expected |= {(r.org_id, k): r[k] for k in ("summary", "promotion", "leavers") if r[k]}
     assert {k: r.source_rows for k, r in out.items()} == expected
     assert all((r.status, r.reply) == (("error", None) if org % 2 == 0 else ("ok", "Noted.")) for (org, _), r in out.items())
+
+
+def test_catching_up_sends_each_open_comment_once(spark):
+    """Comments and replies made up for the test."""
+    seen, log = tempfile.mkdtemp(prefix="calls-"), tempfile.mkdtemp(prefix="log-")
+    texts = {"a": "fine", "b": "fine", "c": "fine", "d": "new #1", "e": "new #1", "f": "boom", "g": "", "h": "Fine", "i": None, "j": "no reply yet"}
+    replies = [
+        (1, "a", "Sentiment: Good\nSummary: old\nRating: 10", None), (2, "b", "Sentiment: Mixed\nSummary: late\nRating: 20", None),
+        (3, "c", None, "Timeout"), (4, "j", None, "Timeout"), (5, "j", None, "Timeout"),
+    ]
+    hr = spark.createDataFrame(list(texts.items()), "employee_id string, feedback_text string")
+    stored = spark.createDataFrame(replies, "reply_id long, employee_id string, reply string, error string").withColumn("task", F.lit("feedback"))
+    results = en.feedback_results(hr, stored, with_parsed=True)
+    run = lambda: {r.employee_id: tuple(r)[1:] for r in en.catch_up(results, hr, counting_model(seen), log=log).collect()}
+    first = run()
+    assert first.keys() == set("cdefhj") and first["c"] == ("known", "Mixed", "late", 20)
+    assert first["f"] == ("failed", "Error", "Could not analyze.", 0)
+    assert {first[e][0] for e in "dehj"} == {"sent"} and first["d"] == first["e"]
+    assert sorted(calls(seen)) == ["Fine", "boom", "new #1", "no reply yet"]
+    assert run() == first and sorted(calls(seen)) == ["Fine", "boom", "boom", "new #1", "no reply yet"]
