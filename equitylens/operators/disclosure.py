@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,4 +86,5 @@ def public_headcounts(staff: DataFrame, ladder: DataFrame, below: int = 5) -> Da
         table.insert(0, "org_id", pdf["org_id"].iloc[0])
         return table
 
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])  # so that workers needn't have the package
     return cells.groupBy("org_id").applyInPandas(publish, "org_id long, level string, gender string, headcount long")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ def gaps(staff: DataFrame) -> DataFrame:
     Welch's t-test at 0.05 decides; where neither gender's salaries vary, any difference counts.
     Both need two employees or more.
     """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])  # so that workers needn't have the package
     @F.pandas_udf("double")
     def p_value(t: pd.Series, df: pd.Series) -> pd.Series:
         return pd.Series(two_sided_p(t.to_numpy(float), df.to_numpy(float)))

@@ -7,8 +7,10 @@ numpy rounds.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -183,6 +185,7 @@ def adjusted_pay_gap(hr: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.avg(t).alias("tenure"), F.avg(s).alias("salary"),
         (F.var_pop(t) * F.count("*")).alias("tenure_squares"), (F.covar_pop(t, s) * F.count("*")).alias("products"),
     )
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])  # so that workers needn't have the package
     return cells.groupBy("org_id").applyInPandas(_fit_pay, "org_id long, women long, men long, raw_gap double, adjusted_gap double, explained double")
 
 
