@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +19,9 @@ from ..config import ERROR_SCORE, ERROR_SENTIMENT, ERROR_SUMMARY, HR_NUMERIC, NO
 from ..functions import sqltext as q
 from ..operators import enrich as en
 from ..operators import profiling as pf
-from ..sources.tables import MODEL_REPLIES, read_table
-from ..storage import input_tag, materialize, output_path
+from ..operators import themes as th
+from ..sources.tables import HR_RECORDS, MODEL_REPLIES, read_table, table_path
+from ..storage import input_tag, input_version, materialize, output_path, path_exists
 from .hr_jobs import HR_CTE, hr_snapshot, shared_snapshot
 
 
@@ -158,6 +160,46 @@ BRIEFING_QUESTIONS = {
 }
 
 
+def feedback_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The theme of each employee's comment, named by its typical words.
+
+    The fitted themes, their names and what each employer's leavers and women raise most
+    (``feedback_theme_shares``) are stored once per version of the extract.
+    """
+    return spark.read.parquet(f"{_stored_themes(spark, data_dir)}/employees").select("employee_id", "theme", "keywords")
+
+
+def feedback_theme_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employer and theme: comments, and the shares of them that leavers and women wrote."""
+    return spark.read.parquet(f"{_stored_themes(spark, data_dir)}/shares")
+
+
+def themes_of_new_comments(spark: SparkSession, data_dir: str, hr: DataFrame) -> DataFrame:
+    """``hr`` rows whose comment says something, with the theme it has among those fitted on the stored extract."""
+    path = _stored_themes(spark, data_dir)
+    if not path_exists(spark, f"{path}/model"):
+        raise ValueError("the extract has no comments to learn themes from")
+    return th.apply_themes(th.with_words(hr), PipelineModel.load(f"{path}/model"), spark.read.parquet(f"{path}/names")).drop("words")
+
+
+def _stored_themes(spark: SparkSession, data_dir: str) -> str:
+    path = output_path(spark, "feedback_themes", input_version(spark, table_path(data_dir, HR_RECORDS)))
+    if not path_exists(spark, f"{path}/shares/_SUCCESS"):
+        hr = shared_snapshot(spark, data_dir, ("employee_id", "org_id", "gender", "exit_status", "feedback_text"))
+        comments = th.with_words(hr).drop("feedback_text")
+        model = th.fit_themes(comments)
+        if model is None:
+            themed = comments.select("*", F.lit(0).alias("theme"), F.array().cast("array<string>").alias("keywords"))
+        else:
+            model.write().overwrite().save(f"{path}/model")
+            clustered = materialize(model.transform(comments).drop("counts", "weighted"), "clustered_comments")
+            th.name_themes(clustered).write.mode("overwrite").parquet(f"{path}/names")
+            themed = clustered.join(F.broadcast(spark.read.parquet(f"{path}/names")), "cluster")
+        themed.select(*hr.drop("feedback_text").columns, "theme", "keywords").write.mode("overwrite").parquet(f"{path}/employees")
+        th.theme_shares(spark.read.parquet(f"{path}/employees")).write.mode("overwrite").parquet(f"{path}/shares")
+    return path
+
+
 def briefing_material(hr: DataFrame) -> DataFrame:
     """The lines that each report is written from: (org_id, report, order, text, rows), rows being those they stand for."""
     stats = pf.describe_all(hr, HR_NUMERIC, ("gender", "state_of_origin", "department", "job_level", "performance_score", "exit_status"), by=["org_id"])
