@@ -108,6 +108,18 @@ def _midpoint_links(fps: DataFrame, radius: int) -> DataFrame:
     return outer.union(shared).distinct()
 
 
+def _shared_buckets(fps: DataFrame, radius: int) -> DataFrame:
+    """Every fingerprint in each bucket (mask, key) of the covering tables that holds another one too, with the bucket's size n.
+
+    Both sides are shuffled: Spark estimates the exploded rows by the size of ``fps``, a small part of
+    theirs, and would send them to every executor through the driver's memory.
+    """
+    tables = F.array(*(F.struct(F.lit(i).alias("mask"), F.col("fp").bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(covering_masks(radius))))
+    rows = fps.select("fp", F.explode(tables).alias("t")).select("fp", "t.mask", "t.key")
+    sizes = rows.groupBy("mask", "key").agg(F.count("*").alias("n")).where("n > 1")
+    return rows.join(sizes.hint("merge"), ["mask", "key"])
+
+
 def fingerprint_links(fps: DataFrame, radius: int, compared: int = COMPARED_AT_ONCE) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints (fp: long) within ``radius`` bits.
 
@@ -115,10 +127,7 @@ def fingerprint_links(fps: DataFrame, radius: int, compared: int = COMPARED_AT_O
     Small buckets are compared in one task each; larger ones go by midpoints,
     so no bucket is cut, sampled or expanded into its pairs.
     """
-    tables = F.array(*(F.struct(F.lit(i).alias("mask"), F.col("fp").bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(covering_masks(radius))))
-    rows = fps.select("fp", F.explode(tables).alias("t")).select("fp", "t.mask", "t.key")
-    sizes = rows.groupBy("mask", "key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = materialize(rows.join(sizes, ["mask", "key"]), "simhash_buckets")
+    shared = materialize(_shared_buckets(fps, radius), "simhash_buckets")
     small = shared.where(F.col("n") <= compared).groupBy("mask", "key").agg(F.collect_list("fp").alias("members"))
     links = small.select("members").mapInPandas(_bucket_links(radius), "a long, b long")
     large = shared.where(F.col("n") > compared).select("fp").distinct()

@@ -89,3 +89,8 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert len({out[i] for i in range(301)}) == 1
     assert len({out[i] for i in range(1000, 1301)}) == 1
     assert out[0] != out[1000] and out[5000] == 5000
+
+
+def test_exploded_buckets_do_not_pass_through_the_driver(spark):
+    fps = spark.createDataFrame([(i,) for i in range(50)], "fp long")
+    assert "BroadcastHashJoin" not in simhash._shared_buckets(fps, 4)._jdf.queryExecution().executedPlan().toString()
