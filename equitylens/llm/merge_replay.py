@@ -20,6 +20,8 @@ from .tokens import SPLIT_PATTERN, ranks, tokenizer_dir
 
 #: Characters of text whose distinct words are merged together.
 BLOCK = 4_000_000
+#: Bytes whose first pairs are looked up at once.
+LISTED_AT_ONCE = 1 << 18
 
 
 @dataclass
@@ -94,7 +96,8 @@ def replay_merges(words: list[bytes], vocab: Vocabulary) -> tuple[np.ndarray, np
                 heapq.heappush(queue, r)
             index[r].append(part)
 
-    list_pairs(np.arange(n))
+    for first in range(0, n, LISTED_AT_ONCE):
+        list_pairs(np.arange(first, min(n, first + LISTED_AT_ONCE)))
     while queue:
         rank = heapq.heappop(queue)
         at = np.unique(np.concatenate(index.pop(rank)))

@@ -30,3 +30,14 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "text string")
     assert empty.select(merge_replay.encode_texts(F.col("text"), PATH)).collect() == []
+
+
+def test_first_pairs_are_looked_up_in_bounded_parts(monkeypatch):
+    vocab, draw, looked_up = merge_replay.vocabulary(PATH), random.Random(5), []
+    words = ["".join(draw.choices("abcdefghijklmnop", k=8)).encode() for _ in range(1000)]
+    whole = merge_replay.replay_merges(words, vocab)
+    find = merge_replay.Vocabulary.ranks_of
+    monkeypatch.setattr(merge_replay.Vocabulary, "ranks_of", lambda self, left, right: looked_up.append(len(left)) or find(self, left, right))
+    monkeypatch.setattr(merge_replay, "LISTED_AT_ONCE", 1000)
+    parts = merge_replay.replay_merges(words, vocab)
+    assert max(looked_up) <= 1000 and all(np.array_equal(a, b) for a, b in zip(whole, parts))
