@@ -354,3 +354,15 @@ def test_current_rows_take_each_set_of_updates_once(spark):
         assert len(found) == 51 and (found["k1"], found["k2"], found["k3"], found["new"]) == ("b", "a", "a", "c")
     add_updates(rows(), path, "002", "k", "o")
     assert read() == found
+
+
+def test_forests_of_large_tables_are_fitted_in_more_tasks(spark, monkeypatch):
+    class Fitted:
+        def fit(self, train):
+            return train
+
+    monkeypatch.setattr(ml, "ROWS_PER_TASK", 10)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    rows = spark.range(10 * tasks).coalesce(1)
+    dealt = ml.fit_checked(Fitted(), rows)
+    assert dealt.rdd.getNumPartitions() == tasks and sorted(r.id for r in dealt.collect()) == list(range(10 * tasks))
