@@ -115,3 +115,11 @@ def test_a_roster_compared_with_itself_is_the_same(spark, sf001):
     staff = read_table(spark, sf001, STAFF_ROSTER)
     rows = follow_up.audit_progress(staff, staff, read_table(spark, sf001, JOB_LADDER)).collect()
     assert rows and {r.status for r in rows} == {"same"}
+
+
+def test_groups_of_many_trait_combinations_are_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(hot, "CELLS_PER_TASK", 5)
+    staff = spark.createDataFrame([(1, f"g{i % 10}", f"d{i % 7}", i % 3 == 0) for i in range(700)], "org_id long, gender string, department string, gone boolean")
+    groups = hot.trait_groups(staff, ("gender", "department"), smallest=1)
+    assert groups.rdd.getNumPartitions() == 14
+    assert sorted(r.employees for r in groups.collect()) == [10] * 70 + [70] * 10 + [100] * 7
