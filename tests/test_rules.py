@@ -210,3 +210,10 @@ def test_office_audit_equals_audit_of_each_office_alone(spark, sf001):
         a = sorted(tuple(r) for r in scoped.where(F.col("office") == office).drop("office").collect())
         b = sorted(tuple(r) for r in alone.collect())
         assert a == b
+
+
+def test_passages_of_a_large_handbook_over_several_slices(spark):
+    text = "Staff may work from home. " * 100_000
+    docs = spark.createDataFrame([(None, text), (7, "Short.")], "doc_id long, text string").coalesce(1)
+    got = sorted((r.doc_id or 0, r.chunk_no, r.text) for r in rt.chunk_documents(docs).collect())
+    assert got == [(0, i, p) for i, p in enumerate(rt.chunk_text(text))] + [(7, 0, "Short.")]
