@@ -10,18 +10,20 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import documents, text_blocks
+from .common import documents
 from .tokens import SPLIT_PATTERN, ranks, tokenizer_dir
 
 #: Characters of text whose distinct words are merged together.
 BLOCK = 4_000_000
 #: Bytes whose first pairs are looked up at once.
 LISTED_AT_ONCE = 1 << 18
+#: Texts decoded before they are handed back.
+DECODED_AT_ONCE = 500
 
 
 @dataclass
@@ -58,7 +60,7 @@ def vocabulary(path: str) -> Vocabulary:
     pairs = np.array(sorted(found), np.int64)
     sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
     data = np.frombuffer(b"".join(tokens), np.uint8)
-    return Vocabulary(tokens, data, np.append(0, np.cumsum(sizes)), np.array([known[bytes([b])] for b in range(256)]), pairs, np.array([found[p] for p in pairs.tolist()], np.int64))
+    return Vocabulary(tokens, data, np.append(0, np.cumsum(sizes)), np.array([known[bytes([b])] for b in range(256)], np.int32), pairs, np.array([found[p] for p in pairs.tolist()], np.int32))
 
 
 def replay_merges(words: list[bytes], vocab: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -72,13 +74,14 @@ def replay_merges(words: list[bytes], vocab: Vocabulary) -> tuple[np.ndarray, np
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     ids = vocab.of_byte[np.frombuffer(b"".join(words), np.uint8)]
     n = len(ids)
-    word = np.repeat(np.arange(len(words)), sizes)
-    after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+    place = np.int32 if n < 1 << 31 else np.int64
+    word = np.repeat(np.arange(len(words), dtype=place), sizes)
+    after, before = np.arange(1, n + 1, dtype=place), np.arange(-1, n - 1, dtype=place)
     edge = np.flatnonzero(np.diff(word)) + 1
     after[edge - 1], before[edge] = n, -1
     if n:
         after[-1] = n
-    ids = np.append(ids, -1)  # what stands past the end of a word
+    ids = np.append(ids, np.int32(-1))  # what stands past the end of a word
     index: dict[int, list[np.ndarray]] = defaultdict(list)
     queue: list[int] = []
 
@@ -97,7 +100,7 @@ def replay_merges(words: list[bytes], vocab: Vocabulary) -> tuple[np.ndarray, np
             index[r].append(part)
 
     for first in range(0, n, LISTED_AT_ONCE):
-        list_pairs(np.arange(first, min(n, first + LISTED_AT_ONCE)))
+        list_pairs(np.arange(first, min(n, first + LISTED_AT_ONCE), dtype=place))
     while queue:
         rank = heapq.heappop(queue)
         at = np.unique(np.concatenate(index.pop(rank)))
@@ -128,39 +131,58 @@ def _gathered(data: np.ndarray, starts: np.ndarray, items: np.ndarray) -> tuple[
     return data[np.repeat(starts[items] - begin[:-1], sizes) + np.arange(begin[-1])], begin
 
 
+def _blocks(batch: pa.Array) -> Iterator[list[str | None]]:
+    """The texts of a batch, taken out of it in blocks of about ``BLOCK`` characters."""
+    texts, held = [], 0
+    for text in batch:
+        texts.append(text.as_py())
+        held += len(texts[-1] or "")
+        if held >= BLOCK:
+            yield texts
+            texts, held = [], 0
+    if texts:
+        yield texts
+
+
 def encode_texts(texts: Column, path: str) -> Column:
     """Each text's ids as little-endian unsigned 32-bit numbers; null and empty texts have none.
 
     A block of texts is split by the vocabulary's pattern, its distinct words
     are merged together by ``replay_merges``, and every text looks its words up.
+    Only one block is held at a time: its ids are handed back before the next one is read.
     """
     split = regex.compile(SPLIT_PATTERN)
 
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(block: list[str | None], vocab: Vocabulary) -> pa.Array:
+        place: dict[str, int] = defaultdict(lambda: len(place))
+        words = [np.fromiter(map(place.__getitem__, split.findall(text)), np.int32) if text else np.zeros(0, np.int32) for text in block]
+        block.clear()
+        distinct = [w.encode("utf-8", "surrogatepass") for w in place]
+        place.clear()
+        ids, starts = replay_merges(distinct, vocab)
+        ids = ids.astype("<u4")
+        return pa.array([_gathered(ids, starts, w)[0].tobytes() for w in words], pa.binary())
+
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocab = vocabulary(path)
         for batch in batches:
-            batch, out = batch.tolist(), []
-            for block in text_blocks(batch, BLOCK):
-                place: dict[str, int] = defaultdict(lambda: len(place))
-                words = [np.fromiter(map(place.__getitem__, split.findall(text)), np.int64) if text else np.zeros(0, np.int64) for text in batch[block]]
-                ids, starts = replay_merges([w.encode("utf-8", "surrogatepass") for w in place], vocab)
-                flat, begin = _gathered(ids.astype("<u4"), starts, np.concatenate(words))
-                ends = begin[np.cumsum([0, *map(len, words)])]
-                out += [flat[a:b].tobytes() for a, b in zip(ends, ends[1:])]
-            yield pd.Series(out, dtype=object)
+            for block in _blocks(batch):
+                yield encode(block, vocab)
 
-    return F.pandas_udf(encoded, "binary")(texts)
+    return F.arrow_udf(encoded, "binary")(texts)
 
 
 def decode_ids(ids: Column, path: str) -> Column:
     """The bytes that encoded ids stand for."""
 
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocab = vocabulary(path)
         for batch in batches:
-            yield pd.Series([_gathered(vocab.data, vocab.starts, np.frombuffer(x, "<u4").astype(np.int64))[0].tobytes() for x in batch], dtype=object)
+            for first in range(0, len(batch), DECODED_AT_ONCE):
+                part = (np.frombuffer(x.as_py(), "<u4").astype(np.int64) for x in batch[first : first + DECODED_AT_ONCE])
+                yield pa.array([_gathered(vocab.data, vocab.starts, x)[0].tobytes() for x in part], pa.binary())
 
-    return F.pandas_udf(decoded, "binary")(ids)
+    return F.arrow_udf(decoded, "binary")(ids)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -41,3 +42,11 @@ def test_first_pairs_are_looked_up_in_bounded_parts(monkeypatch):
     monkeypatch.setattr(merge_replay, "LISTED_AT_ONCE", 1000)
     parts = merge_replay.replay_merges(words, vocab)
     assert max(looked_up) <= 1000 and all(np.array_equal(a, b) for a, b in zip(whole, parts))
+
+
+def test_texts_leave_a_batch_in_bounded_blocks(monkeypatch):
+    monkeypatch.setattr(merge_replay, "BLOCK", 100)
+    texts = ["a" * 30, None, "b" * 250, "", *["c" * 40] * 7, None]
+    blocks = list(merge_replay._blocks(pa.array(texts)))
+    assert [t for block in blocks for t in block] == texts
+    assert len(blocks) == 4 and all(sum(len(t or "") for t in block[:-1]) < 100 for block in blocks)
